@@ -228,18 +228,32 @@ def _element_body(html: Column, element_id: str) -> Column:
     return F.when(k0.isNull(), rest).otherwise(F.array_join(F.slice(pieces, F.lit(1), k0 + 1), "</div>"))
 
 
-def extract_messages(pages: DataFrame) -> DataFrame:
+def _status_columns(html: Column) -> list[Column]:
+    missing = _has_element(html, MISSING_POST_ID)
+    deleted = _has_element(html, DELETED_POST_ID)
+    return [
+        F.when(missing | deleted, F.lit("Error")).otherwise(F.lit("Active")).alias("status"),
+        F.when(missing, _strip(_element_text(html, MISSING_POST_ID)))
+        .when(deleted, _strip(_element_text(html, DELETED_POST_ID)))
+        .alias("error_message"),
+    ]
+
+
+def extract_messages(pages: DataFrame, with_status: bool = False) -> DataFrame:
     """Body text, post number, date and board code of every landed message page.
 
     ``body`` is the message element's text (tags removed, entities decoded,
     ends trimmed).  ``post_number`` is the post box's ``value`` as a whole
     number, 0 when the attribute is missing.  ``board_code`` is the board
     link's ``href`` with every ``/`` removed.  Absent elements give NULL.
+    ``with_status=True`` adds the :func:`message_status` columns from the
+    same pass over the page.
     """
     html = F.col("html")
     post_tag = _tag(html, "input", MESSAGE_POST_ID)
     board_tag = _tag(html, "a", MESSAGE_BOARD_ID)
     has_body = html.rlike(rf'<div\b[^>]*\bid="{MESSAGE_BODY_ID}"')
+    extra = _status_columns(html) if with_status else []
     return pages.where(F.col("kind") == "message").select(
         F.col("requested").alias("message_id"),
         "fetched_at",
@@ -253,6 +267,7 @@ def extract_messages(pages: DataFrame) -> DataFrame:
             parse_timestamp(_element_text(html, MESSAGE_DATE_ID), (PAGE_TIME_FORMAT,)),
         ).alias("message_date"),
         F.when(board_tag != "", F.translate(_attr(board_tag, "href"), "/", "")).alias("board_code"),
+        *extra,
     )
 
 
@@ -261,16 +276,8 @@ def message_status(pages: DataFrame) -> DataFrame:
 
     The missing-post marker is checked first; a page with neither is ``Active``.
     """
-    html = F.col("html")
-    missing = _has_element(html, MISSING_POST_ID)
-    deleted = _has_element(html, DELETED_POST_ID)
     return pages.where(F.col("kind") == "message").select(
-        F.col("requested").alias("message_id"),
-        "fetched_at",
-        F.when(missing | deleted, F.lit("Error")).otherwise(F.lit("Active")).alias("status"),
-        F.when(missing, _strip(_element_text(html, MISSING_POST_ID)))
-        .when(deleted, _strip(_element_text(html, DELETED_POST_ID)))
-        .alias("error_message"),
+        F.col("requested").alias("message_id"), "fetched_at", *_status_columns(F.col("html"))
     )
 
 
