@@ -133,7 +133,8 @@ def decode_entities(c: Column | str) -> Column:
             .otherwise(t)
         )
 
-    return F.when(_col(c).isNotNull(), F.array_join(F.transform(tokens, decode), ""))
+    text = _col(c)
+    return F.when(text.contains("&"), F.array_join(F.transform(tokens, decode), "")).otherwise(text)
 
 
 def html_text(c: Column | str) -> Column:

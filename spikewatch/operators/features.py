@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikewatch.functions.numeric import l2_norm, l2_normalize_by
 from spikewatch.operators.prices import symbols_with_history
 from spikewatch.schemas import MEASURES
 
@@ -23,23 +22,46 @@ def _w():
     return Window.partitionBy("symbol_id").orderBy("date")
 
 
+def _lagged(daily: DataFrame, num_days: int, complete_count: bool = True) -> DataFrame:
+    """Per row, the last ``num_days`` values of each measure as ``lag`` columns.
+
+    Column ``_<measure>_<k>`` holds the value ``num_days - 1 - k`` rows back
+    (NULL before the start of the history), so ``k = num_days - 1`` is the row
+    itself.  Also adds ``_rows`` (rows in the window), ``_ok`` (rows with all
+    three measures) and ``_norm_<measure>`` (Euclidean norm of the window).
+    Everything is a window aggregate or an offset, evaluated by compiled code
+    rather than per-element array lambdas.
+    """
+    w = _w()
+    frame = w.rowsBetween(1 - num_days, 0)
+    cols = []
+    for m in MEASURES:
+        x = F.col(m).cast("double")
+        for k in range(num_days):
+            back = num_days - 1 - k
+            cols.append((x if back == 0 else F.lag(x, back).over(w)).alias(f"_{m}_{k}"))
+        cols.append(F.sqrt(F.sum(x * x).over(frame)).alias(f"_norm_{m}"))
+    complete = F.col(MEASURES[0]).isNotNull()
+    for m in MEASURES[1:]:
+        complete = complete & F.col(m).isNotNull()
+    cols.append(F.count(F.lit(1)).over(frame).alias("_rows"))
+    cols.append(F.count(F.when(complete, F.lit(1))).over(frame).alias("_ok"))
+    return daily.select("*", *cols)
+
+
 def trailing_windows(daily: DataFrame, num_days: int = 60) -> DataFrame:
     """For every row, the last ``num_days`` values of each measure, oldest first.
 
     Windows are shorter at the start of a history; NULL measures stay in place.
     ``n_rows`` is the window length.
     """
-    frame = _w().rowsBetween(1 - num_days, 0)
-    packed = F.collect_list(
-        F.struct(*[F.col(m).cast("double").alias(m) for m in MEASURES])
-    ).over(frame)
-    df = daily.select("symbol_id", "date", packed.alias("_win"))
-    return df.select(
-        "symbol_id",
-        "date",
-        *[F.transform("_win", lambda s, m=m: s[m]).alias(b) for m, b in zip(MEASURES, BLOCKS)],
-        F.size("_win").cast("bigint").alias("n_rows"),
-    )
+    lagged = _lagged(daily, num_days)
+    n = F.col("_rows").cast("int")
+    arrays = [
+        F.slice(F.array(*[F.col(f"_{m}_{k}") for k in range(num_days)]), F.lit(num_days) - n + 1, n).alias(b)
+        for m, b in zip(MEASURES, BLOCKS)
+    ]
+    return lagged.select("symbol_id", "date", *arrays, F.col("_rows").cast("bigint").alias("n_rows"))
 
 
 def feature_vectors(daily: DataFrame, num_days: int = 60, target_col: str = "defined_target") -> DataFrame:
@@ -49,21 +71,30 @@ def feature_vectors(daily: DataFrame, num_days: int = 60, target_col: str = "def
     window stays zero) and the blocks are joined in the order ohlc,
     dollar_volume, num_posts, oldest first, the row's own day last in each
     block.  ``target`` is the row's target, which may be NULL.
+
+    Each block is a ``collect_list`` over the window frame; the list drops
+    NULLs, so it holds exactly ``num_days`` values only when the window is
+    full and complete.  Norms are window sums of squares, and the scaled
+    values are read by position, so no per-element lambda runs.
     """
-    wins = trailing_windows(daily, num_days)
-    complete = (F.col("n_rows") == num_days) & ~F.exists(
-        F.concat(*BLOCKS), lambda x: x.isNull()
-    )
-    t = daily.select("symbol_id", "date", F.col(target_col).alias("target")) if target_col in daily.columns else None
-    w = wins.where(complete)
-    w = w.select("symbol_id", "date", *BLOCKS, *[l2_norm(b).alias(f"_n_{b}") for b in BLOCKS])
-    feats = F.concat(*[l2_normalize_by(b, f"_n_{b}") for b in BLOCKS])
-    out = w.select("symbol_id", "date", feats.alias("features"))
-    if t is not None:
-        out = out.join(t, ["symbol_id", "date"], "left")
-    else:
-        out = out.withColumn("target", F.lit(None).cast("double"))
-    return out
+    frame = _w().rowsBetween(1 - num_days, 0)
+    cols = []
+    for m in MEASURES:
+        x = F.col(m).cast("double")
+        cols += [F.collect_list(x).over(frame).alias(f"_l_{m}"), F.sqrt(F.sum(x * x).over(frame)).alias(f"_n_{m}")]
+    target = F.col(target_col) if target_col in daily.columns else F.lit(None).cast("double")
+    base = daily.select("symbol_id", "date", target.alias("target"), *cols)
+    full = None
+    for m in MEASURES:
+        cond = F.size(f"_l_{m}") == num_days
+        full = cond if full is None else full & cond
+    values = []
+    for m in MEASURES:
+        norm = F.col(f"_n_{m}")
+        for k in range(num_days):
+            v = F.get(F.col(f"_l_{m}"), k)
+            values.append(F.when(norm == 0, v).otherwise(v / norm))
+    return base.where(full).select("symbol_id", "date", F.array(*values).alias("features"), "target")
 
 
 def mark_ineligible(daily: DataFrame, num_days: int = 60) -> DataFrame:

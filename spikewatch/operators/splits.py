@@ -84,7 +84,8 @@ def undersample_class(labelled: DataFrame, percentage: float, seed: int = 0) ->
 def oversample_class(labelled: DataFrame, times: int = 3) -> DataFrame:
     """Repeat each positive row ``times`` times (``copy`` = 1..times); negatives once."""
     reps = F.when(F.col("label") == 1, F.lit(int(max(times, 1)))).otherwise(F.lit(1))
-    return labelled.withColumn("copy", F.explode(F.sequence(F.lit(1), reps)).cast("bigint"))
+    out = labelled.select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), reps.cast("bigint"))).alias("copy"))
+    return out
 
 
 def rows_in_split(flags: DataFrame, flag: str) -> DataFrame:

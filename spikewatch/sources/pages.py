@@ -72,18 +72,25 @@ def has_table(html: Column, table_id: str = BOARD_TABLE_ID) -> Column:
     return html.rlike(rf'<table\b[^>]*\bid="{table_id}"')
 
 
-def _parse_post_row(row: Column) -> Column:
+def _first_cell_number(row: Column) -> Column:
+    """Post number of a table row, read from its first cell only."""
+    first = F.regexp_extract(row, r"(?s)<td\b[^>]*>(.*?)</td>", 1)
+    return parse_post_number(F.regexp_replace(first, r"<[^>]*>", ""))
+
+
+def _parse_post_row(row: Column) -> list[Column]:
+    """Post number, subject, user and time of one exploded table row."""
     cells = _cells(row)
 
     def cell(i: int) -> Column:
         return html_text(F.try_element_at(cells, F.lit(i)))
 
-    return F.struct(
+    return [
         parse_post_number(cell(1)).alias("post_number"),
         clean_text(cell(2)).alias("subject"),
         clean_text(cell(3)).alias("username"),
         parse_timestamp(cell(4), (PAGE_TIME_FORMAT,)).alias("post_time"),
-    )
+    ]
 
 
 def board_head_of(numbers: Column) -> Column:
@@ -110,9 +117,11 @@ def board_head_of(numbers: Column) -> Column:
 def board_pages(pages: DataFrame, table_id: str = BOARD_TABLE_ID) -> DataFrame:
     """One row per landed board page that holds the post table.
 
-    ``rows`` are the parsed post rows in display order, without the header,
+    ``body`` holds the raw post rows in display order, without the header,
     the trailing row and, on a front page (``requested`` NULL), the pinned
-    rows.  ``head`` is the page's pinned count and newest post number.
+    rows; ``nums`` holds their post numbers.  ``head`` is the page's pinned
+    count and newest post number.  Only the number cell is read here; full
+    rows are parsed after they are exploded (see :func:`extract_posts`).
     """
     html = F.col("html")
     raw = F.col("_rows")
@@ -120,28 +129,35 @@ def board_pages(pages: DataFrame, table_id: str = BOARD_TABLE_ID) -> DataFrame:
     df = (
         pages.where((F.col("kind") == "board") & has_table(html, table_id))
         .select("symbol_id", "requested", "fetched_at", _table_rows(html, table_id).alias("_rows"))
-        .select("symbol_id", "requested", "fetched_at", F.transform(body, _parse_post_row).alias("_all"))
-        .withColumn("head", board_head_of(F.transform("_all", lambda r: r["post_number"])))
+        .select("symbol_id", "requested", "fetched_at", body.alias("_body"))
+        .withColumn("_nums", F.transform("_body", _first_cell_number))
+        .withColumn("head", board_head_of(F.col("_nums")))
     )
-    skip = F.when(F.col("requested").isNull(), F.col("head.num_pinned")).otherwise(F.lit(0))
+    skip = F.when(F.col("requested").isNull(), F.col("head.num_pinned")).otherwise(F.lit(0)).cast("int")
+    keep = F.greatest(F.size("_body") - skip, F.lit(0))
     return df.select(
         "symbol_id",
         "requested",
         "fetched_at",
         "head",
-        F.slice("_all", (skip + 1).cast("int"), F.greatest(F.size("_all") - skip.cast("int"), F.lit(0))).alias("rows"),
+        F.slice("_body", skip + 1, keep).alias("body"),
+        F.slice("_nums", skip + 1, keep).alias("nums"),
     )
 
 
+def page_rows(pages_df: DataFrame) -> DataFrame:
+    """Parsed post rows of :func:`board_pages` output, one per table row."""
+    exploded = pages_df.select("symbol_id", "requested", "fetched_at", F.explode("body").alias("_row"))
+    return exploded.select("symbol_id", "requested", "fetched_at", *_parse_post_row(F.col("_row")))
+
+
 def extract_posts(pages: DataFrame) -> DataFrame:
     """Rows of post number, subject, user and time from every landed board page.
 
     Subject and user are cleaned with :func:`clean_text`, the number with
     :func:`parse_post_number`.  A page landed twice gives its rows twice.
     """
-    return board_pages(pages).select(
-        "symbol_id", "requested", "fetched_at", F.explode("rows").alias("r")
-    ).select("symbol_id", "requested", "fetched_at", "r.*")
+    return page_rows(board_pages(pages))
 
 
 def board_head(pages: DataFrame) -> DataFrame:
@@ -150,35 +166,38 @@ def board_head(pages: DataFrame) -> DataFrame:
     html = F.col("html")
     rows = _table_rows(html, BOARD_TABLE_ID)
     body = F.slice(rows, F.lit(2), F.greatest(F.size(rows) - 2, F.lit(0)))
-    numbers = F.transform(body, lambda r: parse_post_number(html_text(F.try_element_at(_cells(r), F.lit(1)))))
+    numbers = F.transform(body, _first_cell_number)
     heads = fronts.select("symbol_id", "fetched_at", board_head_of(numbers).alias("h"))
     latest = heads.groupBy("symbol_id").agg(F.max(F.struct("fetched_at", "h.num_pinned", "h.num_posts")).alias("b"))
     return latest.select("symbol_id", F.col("b.num_pinned").alias("num_pinned"), F.col("b.num_posts").alias("num_posts"))
 
 
+def tombstone_numbers(nums: Column, requested: Column) -> Column:
+    """Numbers expected on a page requested at ``r`` but absent: ``min(page)..r`` plus ``r``."""
+    present = F.filter(nums, lambda x: x.isNotNull())
+    lo = F.array_min(present)
+    expected = F.when(lo <= requested, F.sequence(lo, requested)).otherwise(F.array(requested))
+    return F.when(
+        requested.isNotNull() & (F.size(present) > 0),
+        F.array_except(F.array_union(expected, F.array(requested)), present),
+    ).otherwise(F.array().cast("array<bigint>"))
+
+
 def page_tombstones(pages_df: DataFrame) -> DataFrame:
     """Tombstones of each requested board page (from :func:`board_pages`).
 
-    For a page requested at ``r`` the expected numbers are ``min(page)..r``
-    plus ``r``; each absent one becomes a ``<del>`` row with no time.
-    Keeps ``fetched_at`` so a loader can order rows from several pages.
+    Each absent number becomes a ``<del>`` row with no time.  Keeps
+    ``fetched_at`` so a loader can order rows from several pages.
     """
-    nums = F.filter(F.transform("rows", lambda r: r["post_number"]), lambda x: x.isNotNull())
-    lo = F.array_min(nums)
-    r = F.col("requested")
-    expected = F.when(lo <= r, F.sequence(lo, r)).otherwise(F.array(r))
-    absent = F.array_except(F.array_union(expected, F.array(r)), nums)
-    return (
-        pages_df.where(r.isNotNull() & (F.size(nums) > 0))
-        .select("symbol_id", "fetched_at", F.explode(absent).alias("post_number"))
-        .select(
-            "symbol_id",
-            "post_number",
-            F.lit("<del>").alias("subject"),
-            F.lit("<del>").alias("username"),
-            F.lit(None).cast("timestamp_ntz").alias("post_time"),
-            "fetched_at",
-        )
+    return pages_df.select(
+        "symbol_id", "fetched_at", F.explode(tombstone_numbers(F.col("nums"), F.col("requested"))).alias("post_number")
+    ).select(
+        "symbol_id",
+        "post_number",
+        F.lit("<del>").alias("subject"),
+        F.lit("<del>").alias("username"),
+        F.lit(None).cast("timestamp_ntz").alias("post_time"),
+        "fetched_at",
     )
 
 

@@ -42,27 +42,25 @@ def read_price_csv(price_files: DataFrame, footer_rows: int = 18) -> DataFrame:
         F.filter(F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1))),
                  lambda i: F.trim(F.element_at("lines", i)) != ""),
     )
-    header_pos = F.element_at("nonblank", 1)
+    header_pos = F.coalesce(F.try_element_at("nonblank", F.lit(1)), F.lit(0))
     header = F.transform(
-        F.split(F.element_at("lines", header_pos), ",", -1), lambda h: F.lower(F.trim(h))
+        F.split(F.coalesce(F.try_element_at("lines", F.greatest(header_pos, F.lit(1))), F.lit("")), ",", -1),
+        lambda h: F.lower(F.trim(h)),
     )
-    n_data = F.greatest(F.size("nonblank") - F.lit(1 + footer_rows), F.lit(0))
-    files = files.select(
+    last_data = F.size("nonblank") - footer_rows
+    cutoff = F.when(last_data >= 2, F.try_element_at("nonblank", last_data)).otherwise(F.lit(0))
+    per_file = files.select(
         "ticker",
         "fetched_at",
-        "lines",
-        *[F.array_position(header, c).alias(f"ix_{c}") for c in PRICE_COLUMNS],
-        F.when(F.size("nonblank") > 1, F.slice("nonblank", F.lit(2), n_data))
-        .otherwise(F.array().cast("array<int>"))
-        .alias("data_pos"),
+        header_pos.alias("_first"),
+        cutoff.alias("_last"),
+        *[F.array_position(header, c).cast("int").alias(f"ix_{c}") for c in PRICE_COLUMNS],
+        F.posexplode("lines").alias("_pos", "line"),
     )
-    rows = files.select(
-        "ticker",
-        "fetched_at",
-        *[f"ix_{c}" for c in PRICE_COLUMNS],
-        F.explode("data_pos").alias("line_no"),
-        "lines",
-    ).withColumn("cells", F.split(F.element_at("lines", F.col("line_no")), ",", -1))
+    line_no = F.col("_pos") + 1
+    rows = per_file.where(
+        (line_no > F.col("_first")) & (line_no <= F.col("_last")) & (F.trim("line") != "")
+    ).withColumn("cells", F.split(F.col("line"), ",", -1))
 
     def cell(c: str) -> F.Column:
         ix = F.col(f"ix_{c}")
@@ -71,7 +69,7 @@ def read_price_csv(price_files: DataFrame, footer_rows: int = 18) -> DataFrame:
     return rows.select(
         "ticker",
         "fetched_at",
-        F.col("line_no").cast("bigint").alias("line_no"),
+        line_no.cast("bigint").alias("line_no"),
         parse_date(cell("date")).alias("date"),
         *[parse_double(cell(c)).alias(c) for c in ["open", "high", "low", "close"]],
         parse_whole(cell("volume")).alias("volume"),

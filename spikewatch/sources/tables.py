@@ -146,6 +146,21 @@ class TableStore:
         out = f"{self.root}/{name}/{self._next(name):06d}-full"
         conform(df, TABLES[name]).write.mode("overwrite").parquet(out)
 
+    def replace_free(self, name: str, df: DataFrame) -> str:
+        """Replace a table whose schema is not declared (such as a training table)."""
+        out = f"{self.root}/{name}/{self._next(name):06d}-full"
+        df.write.mode("overwrite").parquet(out)
+        return out
+
+    def read_free(self, name: str) -> DataFrame | None:
+        """Latest full version of a table written with :meth:`replace_free`."""
+        fulls = [p for _, kind, p in self._steps(name) if kind == "full"]
+        return self.spark.read.parquet(fulls[-1]) if fulls else None
+
+    def path(self, name: str) -> str:
+        """A folder under the store root for outputs such as saved models."""
+        return f"{self.root}/{name}"
+
     def write_side(self, name: str, df: DataFrame) -> str:
         """Write a side output such as rejected rows; returns its folder."""
         out = f"{self.root}/_side/{name}/{self._next('_side/' + name):06d}-append"
