@@ -14,7 +14,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from spikewatch.operators import messages as M
 from spikewatch.schemas import LANDED_PAGES, MESSAGES, POSTS
@@ -29,11 +28,13 @@ def _batch_sink(out_dir: str):
     return sink
 
 
-def _read_batches(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out_dir}/batch=*")
-    except Exception:
-        return spark.createDataFrame([], schema.add("batch_id", "bigint"))
+def _read_batches(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """All batch outputs under ``out_dir``, or None before the first batch."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path) or not fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/batch=*")):
+        return None
+    return spark.read.parquet(f"{out_dir}/batch=*")
 
 
 def _reader(spark: SparkSession, schema, max_files_per_trigger: int | None, file_glob: str | None):
@@ -69,8 +70,8 @@ def stream_post_counts(spark: SparkSession, source: str, out_dir: str, checkpoin
 
 def read_post_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current counts from a post-count stream's output: the latest batch's value per key."""
-    out = _read_batches(spark, out_dir, StructType())
-    if "n" not in out.columns:
+    out = _read_batches(spark, out_dir)
+    if out is None:
         return spark.createDataFrame([], "symbol_id bigint, day date, n bigint")
     return out.groupBy("symbol_id", "day").agg(F.max_by("n", "batch_id").alias("n"))
 
@@ -90,11 +91,9 @@ def stream_messages(spark: SparkSession, source: str, stored_messages: DataFrame
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         prior = stored_ids
-        try:
-            earlier = batch.sparkSession.read.parquet(f"{out_dir}/batch=*").where(F.col("batch_id") < batch_id)
-            prior = prior.unionByName(earlier.select("message_id"))
-        except Exception:
-            pass
+        earlier = _read_batches(batch.sparkSession, out_dir)
+        if earlier is not None:
+            prior = prior.unionByName(earlier.where(F.col("batch_id") < batch_id).select("message_id"))
         new = M.load_messages(batch, prior, lexicon, F.current_timestamp())
         new.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{out_dir}/batch={batch_id:09d}"
@@ -109,10 +108,8 @@ def stream_messages(spark: SparkSession, source: str, stored_messages: DataFrame
 
 
 def read_stream_messages(spark: SparkSession, out_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out_dir}/batch=*").drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], MESSAGES)
+    out = _read_batches(spark, out_dir)
+    return spark.createDataFrame([], MESSAGES) if out is None else out.drop("batch_id")
 
 
 # ---- per-symbol scoring ----------------------------------------------------
@@ -193,8 +190,6 @@ def stream_scores(spark: SparkSession, source: str, scorer, out_dir: str, checkp
 
 
 def read_stream_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out_dir}/batch=*").drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], SCORE_OUT)
+    out = _read_batches(spark, out_dir)
+    return spark.createDataFrame([], SCORE_OUT) if out is None else out.drop("batch_id")
 
