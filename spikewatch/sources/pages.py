@@ -97,20 +97,16 @@ def board_head_of(numbers: Column) -> Column:
     """Pinned-row count and newest post number from a front page's numbers in display order.
 
     The first 0-based ``i`` with ``p[i] = p[i+1] + 1`` gives ``num_pinned = i``
-    and ``num_posts = p[i]``; with no such pair both are 0.
+    and ``num_posts = p[i]``; with no such pair both are 0.  ``numbers``
+    should be a materialised column: it is read three times, each in one
+    linear pass.
     """
-    n = F.size(numbers)
-    hits = F.when(
-        n >= 2,
-        F.filter(
-            F.sequence(F.lit(0), n - 2),
-            lambda i: F.try_element_at(numbers, i + 1) == F.try_element_at(numbers, i + 2) + 1,
-        ),
-    )
-    first = F.try_element_at(hits, F.lit(1))
+    steps = F.zip_with(numbers, F.slice(numbers, 2, F.greatest(F.size(numbers) - 1, F.lit(1))), lambda a, b: a == b + 1)
+    first = F.array_position(steps, True)
+    found = first > 0
     return F.struct(
-        F.coalesce(first, F.lit(0)).cast("bigint").alias("num_pinned"),
-        F.coalesce(F.try_element_at(numbers, first + 1), F.lit(0)).cast("bigint").alias("num_posts"),
+        F.when(found, first - 1).otherwise(F.lit(0)).cast("bigint").alias("num_pinned"),
+        F.when(found, F.coalesce(F.try_element_at(numbers, first.cast("int")), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("num_posts"),
     )
 
 
@@ -163,11 +159,13 @@ def extract_posts(pages: DataFrame) -> DataFrame:
 def board_head(pages: DataFrame) -> DataFrame:
     """Pinned-row count and newest post number per board, from its latest front page."""
     fronts = pages.where((F.col("kind") == "board") & F.col("requested").isNull())
-    html = F.col("html")
-    rows = _table_rows(html, BOARD_TABLE_ID)
+    rows = F.col("_rows")
     body = F.slice(rows, F.lit(2), F.greatest(F.size(rows) - 2, F.lit(0)))
-    numbers = F.transform(body, _first_cell_number)
-    heads = fronts.select("symbol_id", "fetched_at", board_head_of(numbers).alias("h"))
+    numbers = (
+        fronts.select("symbol_id", "fetched_at", _table_rows(F.col("html"), BOARD_TABLE_ID).alias("_rows"))
+        .select("symbol_id", "fetched_at", F.transform(body, _first_cell_number).alias("_nums"))
+    )
+    heads = numbers.select("symbol_id", "fetched_at", board_head_of(F.col("_nums")).alias("h"))
     latest = heads.groupBy("symbol_id").agg(F.max(F.struct("fetched_at", "h.num_pinned", "h.num_posts")).alias("b"))
     return latest.select("symbol_id", F.col("b.num_pinned").alias("num_pinned"), F.col("b.num_posts").alias("num_posts"))
 
