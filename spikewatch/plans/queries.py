@@ -9,6 +9,8 @@ the session's ``spark.checkpoint.dir``; their inputs are never modified.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -407,15 +409,29 @@ def fit_mlp_classifier(spark, d, width: int = 22):
     return scored.withColumn("predicted", F.col("probability") >= 0.5)
 
 
+# Independent model fits a sweep runs at once.  Each MLlib fit is a chain of
+# small jobs; running several from separate threads (as MLlib's own tuning
+# does with its ``parallelism`` setting) lets them share the executors.
+SWEEP_PARALLELISM = 4
+
+
+def fit_concurrently(fits: dict[str, Callable[[], object]], parallelism: int = SWEEP_PARALLELISM) -> dict[str, object]:
+    """Run each zero-argument fit in a thread pool and return the fitted models by name."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(fit) for name, fit in fits.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def parameter_sweep(spark, d, values=(2, 5, 10, 20), threshold: float = 0.2):
     rows = SP.label_rows(model_rows(spark, d), 0.0).persist()
     train = SP.undersample_class(rows.where("model_development_train"), UNDERSAMPLE_SHARE, SEED).persist()
+    train.count()
+    models = fit_concurrently({str(v): (lambda v=v: C.fit_tree(train, int(v), 3)) for v in values})
     results = []
     for v in values:
-        model = C.fit_tree(train, int(v), 3)
         scored = []
         for split, part in (("train", train), ("test", rows.where("model_development_test"))):
-            s = _probabilities(model, part).withColumn("split", F.lit(split))
+            s = _probabilities(models[str(v)], part).withColumn("split", F.lit(split))
             scored.append(s.withColumnRenamed("probability", "score"))
         results.append(_six_scores(scored[0].unionByName(scored[1]), "fit_tree", f"max_depth={v}", threshold))
     out = results[0]
@@ -439,33 +455,47 @@ def _six_scores(scored: DataFrame, model: str, value: str, threshold: float) ->
 
 
 def dataset_sweep(spark, d, windows=(30, 60), threshold: float = 0.2):
-    """Rebuild the training data for each window length and compare six classifiers."""
+    """Rebuild the training data for each window length and compare six classifiers.
+
+    The training sets of all windows are built and cached first; then every
+    (window, classifier) fit runs concurrently, and the six scores of each
+    are computed in one final job.
+    """
     daily = labelled_daily(spark, d)
     dev = development_split(spark, d)
-    results = []
+    sets = {}
     for n in windows:
         rows = SP.label_rows(FE.feature_vectors(daily, n).join(dev, ["symbol_id", "date"]), 0.0).persist()
         train = SP.undersample_class(rows.where("model_development_train"), UNDERSAMPLE_SHARE, SEED).persist()
-        test = rows.where("model_development_test")
-        fits = {
-            "fit_logistic": C.fit_logistic(train, 100.0),
-            "fit_tree": C.fit_tree(train, 20, 3),
-            "fit_forest": C.fit_forest(train, 10, SEED),
-            "fit_boosted": C.fit_boosted(train, 0.3, 3, 20, SEED),
-            "fit_final_classifier": C.fit_final_classifier(train, max_depth=10),
-        }
-        for name, model in fits.items():
-            scored = [
-                _probabilities(model, part).withColumn("split", F.lit(s)).withColumnRenamed("probability", "score")
-                for s, part in (("train", train), ("test", test))
-            ]
+        train.count()
+        sets[n] = (train, rows.where("model_development_test"))
+    makers = {
+        "fit_logistic": lambda t: C.fit_logistic(t, 100.0),
+        "fit_tree": lambda t: C.fit_tree(t, 20, 3),
+        "fit_forest": lambda t: C.fit_forest(t, 10, SEED),
+        "fit_boosted": lambda t: C.fit_boosted(t, 0.3, 3, 20, SEED),
+        "fit_final_classifier": lambda t: C.fit_final_classifier(t, max_depth=10),
+        "fit_svc": lambda t: C.fit_svc(t, 1.0),
+    }
+    models = fit_concurrently(
+        {f"{name}|{n}": (lambda mk=mk, t=sets[n][0]: mk(t)) for n in windows for name, mk in makers.items()}
+    )
+    results = []
+    for n in windows:
+        train, test = sets[n]
+        for name in makers:
+            model = models[f"{name}|{n}"]
+            if name == "fit_svc":
+                scored = [
+                    C.score_svc(model, part).select("symbol_id", "date", "label", "score").withColumn("split", F.lit(s))
+                    for s, part in (("train", train), ("test", test))
+                ]
+            else:
+                scored = [
+                    _probabilities(model, part).withColumn("split", F.lit(s)).withColumnRenamed("probability", "score")
+                    for s, part in (("train", train), ("test", test))
+                ]
             results.append(_six_scores(scored[0].unionByName(scored[1]), name, f"num_days={n}", threshold))
-        svc = C.fit_svc(train, 1.0)
-        scored = [
-            C.score_svc(svc, part).select("symbol_id", "date", "label", "score").withColumn("split", F.lit(s))
-            for s, part in (("train", train), ("test", test))
-        ]
-        results.append(_six_scores(scored[0].unionByName(scored[1]), "fit_svc", f"num_days={n}", threshold))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
