@@ -17,13 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _balanced_sum(terms: list[Column]) -> Column:
-    """Sum of many columns as a balanced tree, so compiled code stays shallow."""
-    while len(terms) > 1:
-        terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
-    return terms[0]
-
-
 @dataclass
 class LinearModel:
     """``raw = intercept + w . x``, optionally passed through ``tanh``."""
@@ -34,8 +27,12 @@ class LinearModel:
 
     def raw(self, features: Column | str) -> Column:
         f = F.col(features) if isinstance(features, str) else features
-        terms = [f[i] * F.lit(float(v)) for i, v in enumerate(self.weights) if v != 0.0]
-        out = _balanced_sum(terms + [F.lit(float(self.intercept))])
+        # One pass over the array: the weights are a literal array and the
+        # features are read once, so generated code stays small however wide
+        # the model is.  A NULL feature gives a NULL output.
+        w = F.array(*[F.lit(float(v)) for v in self.weights])
+        dot = F.aggregate(F.zip_with(f, w, lambda x, c: x * c), F.lit(0.0), lambda acc, v: acc + v)
+        out = dot + F.lit(float(self.intercept))
         if self.link == "tanh":
             return F.tanh(out)
         if self.link != "identity":
