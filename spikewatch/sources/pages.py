@@ -142,8 +142,17 @@ def board_pages(pages: DataFrame, table_id: str = BOARD_TABLE_ID) -> DataFrame:
 
 
 def page_rows(pages_df: DataFrame) -> DataFrame:
-    """Parsed post rows of :func:`board_pages` output, one per table row."""
-    exploded = pages_df.select("symbol_id", "requested", "fetched_at", F.explode("body").alias("_row"))
+    """Parsed post rows of :func:`board_pages` output, one per table row.
+
+    Arrays built by parsing are exploded with the ``_outer`` generators and
+    the empty-array NULL is filtered afterwards: for a plain ``explode`` the
+    optimizer infers a ``size(array) > 0`` filter and pushes it below the
+    projections, inlining the whole parse into it, so each page would be
+    parsed many times over.
+    """
+    exploded = pages_df.select(
+        "symbol_id", "requested", "fetched_at", F.explode_outer("body").alias("_row")
+    ).where(F.col("_row").isNotNull())
     return exploded.select("symbol_id", "requested", "fetched_at", *_parse_post_row(F.col("_row")))
 
 
@@ -188,8 +197,8 @@ def page_tombstones(pages_df: DataFrame) -> DataFrame:
     ``fetched_at`` so a loader can order rows from several pages.
     """
     return pages_df.select(
-        "symbol_id", "fetched_at", F.explode(tombstone_numbers(F.col("nums"), F.col("requested"))).alias("post_number")
-    ).select(
+        "symbol_id", "fetched_at", F.explode_outer(tombstone_numbers(F.col("nums"), F.col("requested"))).alias("post_number")
+    ).where(F.col("post_number").isNotNull()).select(
         "symbol_id",
         "post_number",
         F.lit("<del>").alias("subject"),
@@ -312,7 +321,9 @@ def extract_rankings(pages: DataFrame, kinds: tuple[str, ...] = ("most_read", "b
     latest = snaps.groupBy("kind", "snapshot_date").agg(F.max(F.struct("fetched_at", "html")).alias("p"))
     rows = _table_rows(F.col("p.html"), table_id)
     body = F.slice(rows, F.lit(2), F.greatest(F.size(rows) - 1, F.lit(0)))
-    exploded = latest.select("kind", "snapshot_date", F.posexplode(body).alias("pos", "row"))
+    exploded = latest.select("kind", "snapshot_date", F.posexplode_outer(body).alias("pos", "row")).where(
+        F.col("pos").isNotNull()
+    )
     href = _attr(F.try_element_at(_cells(F.col("row")), F.lit(2)), "href")
     return exploded.select(
         "kind",

@@ -55,11 +55,11 @@ def read_price_csv(price_files: DataFrame, footer_rows: int = 18) -> DataFrame:
         header_pos.alias("_first"),
         cutoff.alias("_last"),
         *[F.array_position(header, c).cast("int").alias(f"ix_{c}") for c in PRICE_COLUMNS],
-        F.posexplode("lines").alias("_pos", "line"),
+        F.posexplode_outer("lines").alias("_pos", "line"),
     )
     line_no = F.col("_pos") + 1
     rows = per_file.where(
-        (line_no > F.col("_first")) & (line_no <= F.col("_last")) & (F.trim("line") != "")
+        F.col("_pos").isNotNull() & (line_no > F.col("_first")) & (line_no <= F.col("_last")) & (F.trim("line") != "")
     ).withColumn("cells", F.split(F.col("line"), ",", -1))
 
     def cell(c: str) -> F.Column:
