@@ -31,17 +31,6 @@ def l2_normalize(arr: Column | str) -> Column:
     return F.when(norm == 0, a).otherwise(F.transform(a, lambda x: x / norm))
 
 
-def l2_normalize_by(arr: Column | str, norm: Column | str) -> Column:
-    """As :func:`l2_normalize`, with the norm computed once in its own column."""
-    a, n = _col(arr), _col(norm)
-    return F.when(n == 0, a).otherwise(F.transform(a, lambda x: x / n))
-
-
-def l2_norm(arr: Column | str) -> Column:
-    """Euclidean norm of an array of doubles."""
-    return F.sqrt(F.aggregate(_col(arr), F.lit(0.0), lambda acc, x: acc + x * x))
-
-
 def target_power(c: Column | str, p: float = 2.0, inverse: bool = False) -> Column:
     """Raise a target to ``p`` for training, or undo it on a model output.
 

@@ -7,6 +7,7 @@ whole-stage code generation and never call back into Python.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ DELETED_CHARS = "\r\n\t\\"
 # Date-time pattern of board and message pages, e.g. "5/14/2019 9:19:16 PM".
 PAGE_TIME_FORMAT = "M/d/yyyy h:mm:ss a"
 
-# Named HTML entities decoded by html_text; numeric entities are decoded by rule.
-NAMED_ENTITIES = {
+# Named HTML entities decoded by html_text: the standard ones, then those that
+# are written otherwise here.  Numeric entities are decoded by rule.
+NAMED_ENTITIES = {name: chr(code) for name, code in name2codepoint.items()} | {
     "amp": "&",
     "lt": "<",
     "gt": ">",
@@ -58,17 +60,21 @@ def parse_post_number(c: Column | str) -> Column:
 
 
 def parse_timestamp(c: Column | str, formats: Sequence[str] = (PAGE_TIME_FORMAT,)) -> Column:
-    """Parse a date-time written in any of ``formats``; unreadable text gives NULL."""
-    text = F.trim(_col(c))
-    parsed = [F.try_to_timestamp(text, F.lit(f)) for f in formats]
-    out = parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
-    return out.cast("timestamp_ntz")
+    """Parse a date-time written in any of ``formats``; unreadable text gives NULL.
+
+    The text is read as UTC and counted from the epoch without a zone, so the
+    session's time zone has no part in the result.
+    """
+    text = F.concat(F.trim(_col(c)), F.lit(" +0000"))
+    parsed = [F.try_to_timestamp(text, F.lit(f"{f} Z")) for f in formats]
+    seconds = F.unix_seconds(parsed[0] if len(parsed) == 1 else F.coalesce(*parsed))
+    zero = F.lit(0)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds.cast("decimal(18,6)"))
 
 
 def parse_date(c: Column | str, formats: Sequence[str] = ("yyyy-MM-dd", "M/d/yyyy")) -> Column:
     """Parse a calendar date written in any of ``formats``; NULL when none fits."""
-    text = F.trim(_col(c))
-    return F.coalesce(*[F.to_date(F.try_to_timestamp(text, F.lit(f))) for f in formats])
+    return F.to_date(parse_timestamp(c, formats))
 
 
 def parse_double(c: Column | str) -> Column:
@@ -109,12 +115,15 @@ def board_code_parts(c: Column | str) -> Column:
 
 
 def ticker_of_code(c: Column | str) -> Column:
-    """The lower-case ticker of a board code: its second-last dash-separated part."""
-    return F.lower(F.element_at(F.split(_col(c), "-", -1), -2))
+    """The lower-case ticker of a board code: its second-last dash-separated part, or NULL without a dash."""
+    return F.lower(F.try_element_at(F.split(_col(c), "-", -1), F.lit(-2)))
 
 
 def decode_entities(c: Column | str) -> Column:
-    """Decode numeric (``&#8217;``, ``&#x1F680;``) and common named HTML entities."""
+    """Decode numeric (``&#8217;``, ``&#x1F680;``) and standard named HTML entities.
+
+    Unknown names and numbers that stand for no character stay as they are.
+    """
     names = F.create_map(*[x for k, v in NAMED_ENTITIES.items() for x in (F.lit(k), F.lit(v))])
     tokens = F.regexp_extract_all(
         _col(c), F.lit(r"(&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[A-Za-z][A-Za-z0-9]{0,30};|[^&]+|&)"), 1
@@ -125,7 +134,10 @@ def decode_entities(c: Column | str) -> Column:
         hex_digits = F.when(inner.startswith("x") | inner.startswith("X"), F.substring(inner, 2, 10)).otherwise(
             F.hex(inner.try_cast("bigint"))
         )
-        numeric = F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+        code = F.conv(hex_digits, 16, 10).try_cast("bigint")
+        valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        readable = F.when(valid, F.lpad(hex_digits, 8, "0")).otherwise("00000020")
+        numeric = F.when(valid, F.decode(F.unhex(readable), "UTF-32"))
         named = F.element_at(names, F.substring(t, 2, F.length(t) - 2))
         return (
             F.when(t.startswith("&#") & t.endswith(";"), F.coalesce(numeric, t))

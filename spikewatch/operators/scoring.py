@@ -14,6 +14,20 @@ from spikewatch.operators.features import feature_vectors, mark_ineligible
 PREDICTION_COLUMNS = ("model_development_prediction", "final_prediction")
 
 
+def rows_to_score(daily: DataFrame, mode: str = "overwrite", column: str = "final_prediction") -> DataFrame:
+    """Keys of the rows that a scoring run picks from a daily table with ``pred_eligible``.
+
+    ``overwrite`` picks every eligible row, ``append`` those whose ``column`` is still NULL (all when the
+    table has no such column).  A stored 0 is a score.
+    """
+    if mode not in ("overwrite", "append"):
+        raise ValueError("mode must be 'overwrite' or 'append'")
+    picked = daily.where("pred_eligible")
+    if mode == "append" and column in daily.columns:
+        picked = picked.where(F.col(column).isNull())
+    return picked.select("symbol_id", "date")
+
+
 def score_rows(daily: DataFrame, scorer: Callable[[DataFrame], DataFrame], mode: str = "overwrite",
                column: str = "model_development_prediction", num_days: int = 60, power: float = 2.0) -> DataFrame:
     """Predictions for every daily row: eligible rows are scored, the rest get NULL.

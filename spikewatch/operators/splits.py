@@ -95,19 +95,25 @@ def rows_in_split(flags: DataFrame, flag: str) -> DataFrame:
     return flags.where(F.col(flag)).select("symbol_id", "date")
 
 
-def set_split_flags(daily: DataFrame, members: DataFrame, flags: list[str], symbol_id: int | None = None) -> DataFrame:
+def set_split_flags(daily: DataFrame, members: DataFrame, flags: list[str], symbol_id: int | None = None,
+                    now: str | None = None) -> DataFrame:
     """Clear ``flags`` (for one symbol or all) and set them from ``members``.
 
     ``members`` holds ``symbol_id``, ``date`` and the new flag values; rows
     outside it get false within the cleared scope and keep their values
-    outside it.
+    outside it.  With ``now``, ``modified_date`` is stamped where a true flag was
+    cleared or the row is listed.
     """
     m = members.select("symbol_id", "date", *[F.col(f).alias(f"_new_{f}") for f in flags]).withColumn("_hit", F.lit(True))
     j = daily.join(m, ["symbol_id", "date"], "left")
     in_scope = F.lit(True) if symbol_id is None else (F.col("symbol_id") == F.lit(int(symbol_id)))
     out = []
+    cleared = in_scope & F.greatest(*(F.coalesce(F.col(c), F.lit(False)) for c in flags))
     for c in daily.columns:
-        if c in flags:
+        if c == "modified_date" and now is not None:
+            touched = F.coalesce(F.col("_hit"), F.lit(False)) | cleared
+            out.append(F.when(touched, F.lit(now).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c))
+        elif c in flags:
             out.append(
                 F.when(F.col("_hit"), F.col(f"_new_{c}")).when(in_scope, F.lit(False)).otherwise(F.col(c)).alias(c)
             )

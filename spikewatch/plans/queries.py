@@ -8,7 +8,6 @@ the session's ``spark.checkpoint.dir``; their inputs are never modified.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.models import classifiers as C
 from spikewatch.models.linear import fit_linear as _fit_linear
-from spikewatch.models.mlp import fit_mlp_regressor as _fit_mlp, predict_mlp
+from spikewatch.models.mlp import fit_mlp_regressor as _fit_mlp, load_mlp, predict_mlp, save_mlp
 from spikewatch.operators import daily as D
 from spikewatch.operators import features as FE
 from spikewatch.operators import messages as M
@@ -319,19 +318,17 @@ def undersample_targets(spark, d):
     return SP.undersample_targets(rows, SEED).select("symbol_id", "date", "target")
 
 
-UNDERSAMPLE_SHARE = 0.25
-
-
 def _labelled(spark, d, cut: float = 0.0) -> DataFrame:
-    return SP.label_rows(model_rows(spark, d), cut)
+    """Every feature row with a known target, labelled."""
+    return SP.label_rows(FE.feature_vectors(labelled_daily(spark, d)), cut)
 
 
-def undersample_class(spark, d):
-    return SP.undersample_class(_labelled(spark, d), UNDERSAMPLE_SHARE, SEED).select("symbol_id", "date", "label")
+def undersample_class(spark, d, percentage: float = 0.25):
+    return SP.undersample_class(_labelled(spark, d), percentage, SEED).select("symbol_id", "date", "label")
 
 
-def oversample_class(spark, d):
-    return SP.oversample_class(_labelled(spark, d), 3).select("symbol_id", "date", "copy", "label")
+def oversample_class(spark, d, times: int = 3):
+    return SP.oversample_class(_labelled(spark, d), times).select("symbol_id", "date", "copy", "label")
 
 
 # ---- models ----------------------------------------------------------------
@@ -353,10 +350,28 @@ def fit_mlp_regressor(spark, d):
     return predict_mlp(model, test.where(F.col("target").isNotNull())).select("symbol_id", "date", "target", "prediction")
 
 
+def persist_model(spark, d):
+    """Save the fitted regressor, load it from the saved copy alone, and score every feature row with both.
+
+    Fails if any two scores differ.
+    """
+    train, _ = _dev(spark, d)
+    model = _fit_mlp(train, epochs=20, seed=SEED)
+    base = run_dir(spark, "persist_model")
+    save_mlp(spark, model, f"{base}/model")
+    keys = ["symbol_id", "date"]
+    both = predict_mlp(model, FE.feature_vectors(labelled_daily(spark, d)))
+    both = predict_mlp(load_mlp(spark, f"{base}/model"), both, out="reloaded_prediction")
+    both.select(*keys, "prediction", "reloaded_prediction").write.parquet(f"{base}/scores")
+    scores = spark.read.parquet(f"{base}/scores")
+    if not scores.where("not prediction <=> reloaded_prediction").isEmpty():
+        raise RuntimeError("the reloaded model gives other scores than the fitted one")
+    return scores
+
+
 def _classifier_data(spark, d, cut: float = 0.0):
     rows = SP.label_rows(model_rows(spark, d), cut).persist()
-    train = SP.undersample_class(rows.where("model_development_train"), UNDERSAMPLE_SHARE, SEED)
-    return train, rows.where("model_development_test")
+    return rows.where("model_development_train"), rows.where("model_development_test")
 
 
 def _probabilities(model, test: DataFrame) -> DataFrame:
@@ -390,7 +405,7 @@ def fit_svc(spark, d):
 
 def fit_final_classifier(spark, d):
     rows = SP.label_rows(model_rows(spark, d), 0.0).persist()
-    train = SP.undersample_class(rows.where("model_development_train"), UNDERSAMPLE_SHARE, SEED)
+    train = rows.where("model_development_train")
     model = C.fit_final_classifier(train)
     out = []
     for split, flag in (("train", "model_development_train"), ("test", "model_development_test")):
@@ -403,7 +418,7 @@ def fit_final_classifier(spark, d):
 def fit_mlp_classifier(spark, d, width: int = 22):
     rows = SP.label_rows(model_rows(spark, d), 0.0)
     rows = rows.withColumn("features", F.slice("features", 60 - width + 1, width)).persist()
-    train = SP.undersample_class(rows.where("model_development_train"), UNDERSAMPLE_SHARE, SEED)
+    train = rows.where("model_development_train")
     model = C.fit_mlp_classifier(train, (12, 22), 20, SEED)
     scored = _probabilities(model, rows.where("model_development_test"))
     return scored.withColumn("predicted", F.col("probability") >= 0.5)
@@ -424,7 +439,7 @@ def fit_concurrently(fits: dict[str, Callable[[], object]], parallelism: int = S
 
 def parameter_sweep(spark, d, values=(2, 5, 10, 20), threshold: float = 0.2):
     rows = SP.label_rows(model_rows(spark, d), 0.0).persist()
-    train = SP.undersample_class(rows.where("model_development_train"), UNDERSAMPLE_SHARE, SEED).persist()
+    train = rows.where("model_development_train").persist()
     train.count()
     models = fit_concurrently({str(v): (lambda v=v: C.fit_tree(train, int(v), 3)) for v in values})
     results = []
@@ -454,35 +469,40 @@ def _six_scores(scored: DataFrame, model: str, value: str, threshold: float) ->
     )
 
 
-def dataset_sweep(spark, d, windows=(30, 60), threshold: float = 0.2):
-    """Rebuild the training data for each window length and compare six classifiers.
+def dataset_sweep(spark, d, settings=((30, None), (60, None), (60, 0.5)), threshold: float = 0.2, rounds: int = 20):
+    """Rebuild the training data for each setting and compare six classifiers.
 
-    The training sets of all windows are built and cached first; then every
-    (window, classifier) fit runs concurrently, and the six scores of each
+    A setting is a window length and the share of negatives to keep (None: all); only the training rows
+    are sampled, and both splits are scored whole.  ``rounds`` bounds the boosted trees of this comparison;
+    the boosted classifier on its own uses 100.  The training sets of all settings are built and cached first; then every
+    (setting, classifier) fit runs concurrently, and the six scores of each
     are computed in one final job.
     """
     daily = labelled_daily(spark, d)
     dev = development_split(spark, d)
     sets = {}
-    for n in windows:
+    for setting in settings:
+        n, share = setting
         rows = SP.label_rows(FE.feature_vectors(daily, n).join(dev, ["symbol_id", "date"]), 0.0).persist()
-        train = SP.undersample_class(rows.where("model_development_train"), UNDERSAMPLE_SHARE, SEED).persist()
+        whole = rows.where("model_development_train")
+        train = (whole if share is None else SP.undersample_class(whole, share, SEED)).persist()
         train.count()
-        sets[n] = (train, rows.where("model_development_test"))
+        sets[setting] = (train, whole, rows.where("model_development_test"))
     makers = {
         "fit_logistic": lambda t: C.fit_logistic(t, 100.0),
         "fit_tree": lambda t: C.fit_tree(t, 20, 3),
         "fit_forest": lambda t: C.fit_forest(t, 10, SEED),
-        "fit_boosted": lambda t: C.fit_boosted(t, 0.3, 3, 20, SEED),
+        "fit_boosted": lambda t: C.fit_boosted(t, 0.3, 3, rounds, SEED),
         "fit_final_classifier": lambda t: C.fit_final_classifier(t, max_depth=10),
         "fit_svc": lambda t: C.fit_svc(t, 1.0),
     }
     models = fit_concurrently(
-        {f"{name}|{n}": (lambda mk=mk, t=sets[n][0]: mk(t)) for n in windows for name, mk in makers.items()}
+        {f"{name}|{n}": (lambda mk=mk, t=sets[n][0]: mk(t)) for n in settings for name, mk in makers.items()}
     )
     results = []
-    for n in windows:
-        train, test = sets[n]
+    for n in settings:
+        _, train, test = sets[n]
+        value = f"num_days={n[0]}" + ("" if n[1] is None else f", percentage={n[1]:g}")
         for name in makers:
             model = models[f"{name}|{n}"]
             if name == "fit_svc":
@@ -495,7 +515,7 @@ def dataset_sweep(spark, d, windows=(30, 60), threshold: float = 0.2):
                     _probabilities(model, part).withColumn("split", F.lit(s)).withColumnRenamed("probability", "score")
                     for s, part in (("train", train), ("test", test))
                 ]
-            results.append(_six_scores(scored[0].unionByName(scored[1]), name, f"num_days={n}", threshold))
+            results.append(_six_scores(scored[0].unionByName(scored[1]), name, value, threshold))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -518,6 +538,20 @@ def message_status(spark, d):
     return PG.message_status(_t(spark, d, "landed_pages"))
 
 
+def incomplete_messages(spark, d):
+    return PG.incomplete_messages(_t(spark, d, "landed_pages"))
+
+
+def post_sentiment(spark, d):
+    posts = M.post_sentiment(_t(spark, d, "posts"), _t(spark, d, "messages"), _t(spark, d, "symbols"))
+    return posts.select("symbol_id", "post_number", "sentiment_polarity", "sentiment_subjectivity")
+
+
+def attention_features(spark, d):
+    rankings = PG.extract_rankings(_t(spark, d, "landed_pages"))
+    return M.attention_features(_t(spark, d, "prices"), _t(spark, d, "messages"), rankings, _t(spark, d, "symbols"))
+
+
 def score_sentiment(spark, d):
     fields = PG.extract_messages(_t(spark, d, "landed_pages"), with_status=True)
     active = fields.where(F.col("status") == "Active").select("message_id", "fetched_at", "body")
@@ -544,10 +578,6 @@ def append_ranking_history(spark, d):
     return jobs.append_ranking_history(_store(spark, d, "append_ranking_history"))
 
 
-def weekday(date: str) -> bool:
-    return dt.date.fromisoformat(date).weekday() < 5
-
-
 # ---- streams ---------------------------------------------------------------
 
 def stream_post_counts(spark, d):
@@ -555,7 +585,7 @@ def stream_post_counts(spark, d):
     from spikewatch.streaming import jobs as ST
 
     base = run_dir(spark, "stream_post_counts")
-    q = ST.stream_post_counts(spark, d, f"{base}/out", f"{base}/checkpoint", file_glob="posts.parquet")
+    q = ST.stream_post_counts(spark, f"{d}/posts.parquet", f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return ST.read_post_counts(spark, f"{base}/out")
 
@@ -566,8 +596,7 @@ def stream_messages(spark, d):
 
     base = run_dir(spark, "stream_messages")
     q = ST.stream_messages(
-        spark, d, _t(spark, d, "messages"), _t(spark, d, "lexicon"), f"{base}/out", f"{base}/checkpoint",
-        file_glob="landed_pages.parquet",
+        spark, f"{d}/landed_pages.parquet", _t(spark, d, "messages"), _t(spark, d, "lexicon"), f"{base}/out", f"{base}/checkpoint",
     )
     q.awaitTermination()
     return ST.read_stream_messages(spark, f"{base}/out").select(

@@ -30,12 +30,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/spikewatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession, base: str) -> None:
-    """Give the session a checkpoint folder only if it has none."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-
-
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A session for running the jobs on one machine (tests, examples)."""
     return (

@@ -246,12 +246,14 @@ def _element_body(html: Column, element_id: str) -> Column:
     rest = F.regexp_extract(html, rf'(?s)<div\b[^>]*\bid="{element_id}"[^>]*>(.*)$', 1)
     pieces = F.split(rest, "</div>", -1)
     opens = F.transform(pieces, lambda p: F.size(F.regexp_extract_all(p, F.lit(r"<div\b"), 0)))
-    closes_at = F.filter(
-        F.sequence(F.lit(0), F.size(pieces) - 1),
-        lambda k: F.aggregate(F.slice(opens, F.lit(1), k + 1), F.lit(0), lambda a, x: a + x) == k,
+    begun = F.struct(F.lit(0).alias("opened"), F.lit(0).alias("closed"), F.lit(-1).alias("end"))
+    read = lambda a, x: F.struct(
+        (a["opened"] + x).alias("opened"),
+        (a["closed"] + 1).alias("closed"),
+        F.when((a["end"] < 0) & (a["opened"] + x == a["closed"]), a["closed"]).otherwise(a["end"]).alias("end"),
     )
-    k0 = F.try_element_at(closes_at, F.lit(1))
-    return F.when(k0.isNull(), rest).otherwise(F.array_join(F.slice(pieces, F.lit(1), k0 + 1), "</div>"))
+    end = F.aggregate(opens, begun, read)["end"]
+    return F.when(end < 0, rest).otherwise(F.array_join(F.slice(pieces, F.lit(1), end + 1), "</div>"))
 
 
 def _status_columns(html: Column) -> list[Column]:
@@ -331,3 +333,19 @@ def extract_rankings(pages: DataFrame, kinds: tuple[str, ...] = ("most_read", "b
         (F.col("pos") + 1).cast("bigint").alias("rank"),
         F.substring(href, 4, F.greatest(F.length(href) - 4, F.lit(0))).alias("board_code"),
     )
+
+
+def incomplete_messages(pages: DataFrame) -> DataFrame:
+    """Message pages without a complete record, each with its first fault, to be fetched again."""
+    html = F.col("html")
+    post_tag, board_tag = _tag(html, "input", MESSAGE_POST_ID), _tag(html, "a", MESSAGE_BOARD_ID)
+    date = parse_timestamp(_element_text(html, MESSAGE_DATE_ID), (PAGE_TIME_FORMAT,))
+    reason = (
+        F.when(_has_element(html, MISSING_POST_ID), "missing_post")
+        .when(~html.rlike(rf'<div\b[^>]*\bid="{MESSAGE_BODY_ID}"'), "no_body")
+        .when(~board_tag.rlike(r'\bhref="'), "no_board")
+        .when(~post_tag.rlike(r'\bvalue="\s*[+-]?[0-9]+\s*"'), "bad_number")
+        .when(~_has_element(html, MESSAGE_DATE_ID) | date.isNull(), "bad_date")
+    )
+    found = pages.where(F.col("kind") == "message").select(F.col("requested").alias("message_id"), "fetched_at", reason.alias("reason"))
+    return found.where("reason is not null")

@@ -33,47 +33,6 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def run_query(spark: SparkSession, sql: str, **params) -> DataFrame:
-    """Run SQL with named parameters; ``IDENTIFIER(:t)`` binds table names safely."""
-    return spark.sql(sql, args=params or None)
-
-
-def read_matrix_csv(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """Headerless numeric CSV whose last column is the label.
-
-    Returns ``features ARRAY<DOUBLE>`` (the first ``width`` columns) and ``label DOUBLE``.
-    """
-    cols = [f"c{i}" for i in range(width + 1)]
-    schema = StructType([StructField(c, DoubleType(), True) for c in cols])
-    raw = spark.read.schema(schema).option("header", "false").option("mode", "PERMISSIVE").csv(path)
-    return raw.select(F.array(*cols[:-1]).alias("features"), F.col(cols[-1]).alias("label"))
-
-
-def jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
-               partition_column: str | None = None, lower: int | None = None,
-               upper: int | None = None, num_partitions: int = 1) -> DataFrame:
-    """Read a relational table over JDBC, split on ``partition_column`` when given."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    if partition_column is not None:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", lower)
-            .option("upperBound", upper)
-            .option("numPartitions", num_partitions)
-        )
-    return reader.load()
-
-
-def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
-    """Append rows to a relational table over JDBC."""
-    writer = df.write.format("jdbc").option("url", url).option("dbtable", table).mode("append")
-    for k, v in (properties or {}).items():
-        writer = writer.option(k, v)
-    writer.save()
-
-
 class TableStore:
     """Tables a job reads and changes: fixed inputs plus a folder of new versions.
 
