@@ -3,14 +3,16 @@
 Each document is a set of five-word shingles, sketched by minwise tokens: the
 smallest shingle under each of many hash functions.  Two documents share a token
 as often as their sets overlap.  In each of several trees (Christiani, Pagh and
-Sivertsen, 2018), every node chooses ``BRANCHES`` token positions by its path and sends
-its documents on by their tokens there.  Alike documents stay together,
-others part; small nodes are compared exhaustively, large ones branch on.
-
-Links are always confirmed on full shingle sets.  Equal sets are one class from
-the start, so exact copies cost nothing further.  In a large node, documents whose
-sketch nearly equals that of one chosen member are compared with that member and
-branch no further; otherwise a crowd of almost equal texts would double at each level.
+Sivertsen, 2018), every node chooses a token position by its path and sends its
+documents on by their tokens there.  Alike documents stay together, others part.
+Small nodes are compared exhaustively by their sketches, large ones branch on;
+more trees, not more branches per node, give the recall, so the rows of a level never
+outnumber the documents times the trees.
+
+What the trees connect is only a candidate.  All documents of a connected group are
+then compared on their full shingle sets, in blocks if there are many, and only
+pairs that truly overlap are links.  Equal sets are one class from the start, so
+exact copies cost nothing further.
 """
 
 from __future__ import annotations
@@ -26,16 +28,13 @@ from spikewatch.llm.words import SPACED, chunks, mix, split_words
 
 SHINGLE = 5
 TOKENS = 64
-TREES = 3
-BRANCHES = 2
-#: Documents of a node that are compared exhaustively.
-SMALL = 64
-#: Levels after which what is left of a large node is compared in pairs of blocks.
-LEVELS = 8
-#: Sketches must agree in so much more or less than the sought similarity, five standard deviations, to be told apart without the sets.
-MARGIN = 0.22
-#: Share of equal tokens from which a document stays with its node's chosen member.
-SAME = 0.96
+TREES = 12
+#: Documents of a node, and of a group, that are compared at once.
+SMALL = 128
+#: Levels after which all that is left of a large node is a candidate; its documents share so many tokens.
+LEVELS = 6
+#: Sketches may show so much less than the sought similarity, about four standard deviations, before two documents are told apart.
+MARGIN = 0.16
 
 _FACTORS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -81,64 +80,56 @@ def _sketches(batches):
 
 
 def _branch(nodes: DataFrame) -> DataFrame:
-    """Children of each ``node`` for each document in it: ``node`` and ``id``."""
-    first = F.pmod(F.xxhash64("node", F.lit(0)), F.lit(TOKENS))
-    step = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(TOKENS // BRANCHES - 1)) + 1
-    places = [F.pmod(first + k * step, F.lit(TOKENS)).cast("int") for k in range(BRANCHES)]
-    child = F.array(*(F.xxhash64("node", p, F.get("tokens", p)) for p in places))
-    return nodes.select(F.explode(child).alias("node"), "id")
+    """The child that each document goes to, as the new ``node``."""
+    place = F.pmod(F.xxhash64("node", F.lit("place")), F.lit(TOKENS)).cast("int")
+    return nodes.select(F.xxhash64("node", F.get("tokens", place)).alias("node"), "id")
 
 
-def _clusters(groups: pa.Table, least: float) -> pa.Table:
-    """Members of one node that their sketches don't tell apart, as sorted lists of ids."""
-    ids = groups.column("id").to_numpy()
+def _alike(group: pa.Table, least: float) -> pa.Table:
+    """Links that span the documents of one node that their sketches don't tell apart."""
+    ids = group.column("id").to_numpy()
     order = np.argsort(ids)
-    tokens = pa.concat_arrays(groups.column("tokens").chunks).flatten().to_numpy().reshape(-1, TOKENS)[order]
+    tokens = pa.concat_arrays(group.column("tokens").chunks).flatten().to_numpy().reshape(-1, TOKENS)[order]
     ids = ids[order]
     linked = np.array([(tokens == own).sum(axis=1) for own in tokens]) >= least * TOKENS
     np.fill_diagonal(linked, False)
     root = local_roots(linked)
-    lists = [ids[root == r] for r in np.unique(root[linked.any(axis=1)])]
-    return pa.table({"members": pa.array(lists, pa.list_(pa.int64()))})
-
-
-def _blocks(nodes: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Groups of about ``SMALL`` documents in which each two documents of a node meet."""
-    blocks = F.ceil(F.col("count") * 2 / SMALL).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    met = nodes.join(sizes, "node").withColumn("blocks", blocks).withColumn("own", own)
-    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return met.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "id")
+    some = root != np.arange(len(ids))
+    return pa.table({"a": ids[some], "b": ids[root[some]]})
 
 
-def candidate_groups(sketches: DataFrame, similarity: float) -> DataFrame:
-    """Distinct lists ``members`` of documents that may be alike, from ``id`` and ``tokens``."""
-    nodes = sketches.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(TREES - 1).cast("long"))).alias("node"), "id", "tokens")
-    small = []
-    for level in range(LEVELS):
-        children = saved(_branch(nodes).distinct(), "nodes")
+def candidate_links(sketches: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a`` and ``b`` that connect documents that may be alike, from ``id`` and ``tokens``."""
+    trees = F.sequence(F.lit(0).cast("long"), F.lit(TREES - 1).cast("long"))
+    nodes = sketches.select(F.explode(trees).alias("node"), "id", "tokens")
+    links = None
+    for level in range(1, LEVELS + 1):
+        children = saved(_branch(nodes), "nodes")
         sizes = children.groupBy("node").count().where("count > 1")
-        small.append(children.join(sizes.where(F.col("count") <= SMALL), "node").select("node", "id"))
-        large = saved(sizes.where(F.col("count") > SMALL), "large-nodes")
+        met = saved(children.join(sizes, "node"), "met")
+        small = met.where(F.col("count") <= SMALL).join(sketches, "id").groupBy("node").applyInArrow(
+            lambda g: _alike(g, similarity - MARGIN), "a long, b long"
+        )
+        found = saved(small.distinct(), "candidate-links")
+        links = found if links is None else links.unionAll(found)
+        large = met.where(F.col("count") > SMALL)
         if large.isEmpty():
             break
-        if level == LEVELS - 1:
-            small.append(_blocks(children, large))
-            break
-        crowd = saved(children.join(large, "node").join(sketches, "id"), "crowds")
-        chosen = crowd.groupBy("node").agg(F.min_by(F.struct("id", "tokens"), F.xxhash64("node", "id")).alias("chosen"))
-        equal = F.size(F.filter(F.zip_with("tokens", "chosen.tokens", lambda a, b: a == b), lambda same: same))
-        near = crowd.join(chosen, "node").withColumn("stays", (equal >= SAME * TOKENS) & (F.col("id") != F.col("chosen.id")))
-        part = F.xxhash64("node", F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / (SMALL - 1))), F.lit("stays")).alias("node")
-        stays = near.where("stays").select(part, "id", F.col("chosen.id").alias("with"))
-        small += [stays.select("node", "id"), stays.select("node", F.col("with").alias("id")).distinct()]
-        nodes = near.where("not stays").select("node", "id", "tokens")
-    groups = small[0]
-    for more in small[1:]:
-        groups = groups.unionAll(more)
-    return groups.join(sketches, "id").groupBy("node").applyInArrow(
-        lambda g: _clusters(g.select(["id", "tokens"]), similarity - MARGIN), "members array<long>"
-    ).distinct()
+        if level == LEVELS:
+            first = large.groupBy("node").agg(F.min("id").alias("b"))
+            links = links.unionAll(large.join(first, "node").where("id <> b").select(F.col("id").alias("a"), "b"))
+        nodes = large.join(sketches, "id").select("node", "id", "tokens")
+    return links
+
+
+def comparisons(groups: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``groups`` it is compared in, from ``id`` and ``component``: any two of a component meet in one."""
+    sizes = groups.groupBy("component").count()
+    blocks = F.when(F.col("count") <= SMALL, 1).otherwise(F.ceil(F.col("count") * 2 / SMALL)).cast("int")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    placed = groups.join(sizes, "component").withColumn("blocks", blocks).withColumn("own", own)
+    met = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.xxhash64("component", F.least("own", k), F.greatest("own", k)))
+    return placed.select(F.col("id").alias("doc_id"), met.alias("groups"))
 
 
 def _confirmed(group: pa.Table, percent: int) -> pa.Table:
@@ -179,10 +170,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*key).agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens")),
         "text-classes",
     )
-    groups = saved(candidate_groups(classes.select("id", "tokens"), percent / 100), "candidate-groups")
-    wanted = groups.select(F.xxhash64("members").alias("group"), F.explode("members").alias("doc_id")).groupBy("doc_id").agg(
-        F.collect_set("group").alias("groups")
-    )
+    wanted = saved(comparisons(components(candidate_links(classes.select("id", "tokens"), percent / 100))), "comparisons")
 
     def full_sets(batches):
         for part in chunks(batches, "text"):
