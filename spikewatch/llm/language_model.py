@@ -140,7 +140,7 @@ def train(ids: np.ndarray, bounds: np.ndarray, size: int, steps: int = STEPS, se
     order = np.argsort(-counts, kind="stable")
     inputs, outputs = np.zeros(size, np.int64), np.zeros(size, np.int64)
     for classes, fine in ((outputs, CLASSES), (inputs, INPUTS)):
-        own = fine * 3 // 4
+        own = min(fine * 3 // 4, size)
         classes[order[:own]] = np.arange(own)
         classes[order[own:]] = own + np.arange(size - own) % (fine - own)
     total = np.bincount(outputs, weights=counts + 0.1, minlength=CLASSES)

@@ -189,7 +189,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier:
     patterns = docs.select("text").mapInArrow(voted, "junk array<int>, abuse array<int>").groupBy("junk", "abuse").count().collect()
     scorers = []
     for name, own, found, mostly in zip(("junk", "abuse"), votes(texts, terms), features(texts), (0.0, 0.5)):
-        seen = np.array([r[name] for r in patterns]).reshape(len(patterns), own.shape[1])
+        seen = np.array([r[name] for r in patterns], dtype=np.int64).reshape(len(patterns), own.shape[1])
         bad = posteriors(np.concatenate([seen, own]), np.concatenate([[r["count"] for r in patterns], np.zeros(len(own))]))
         scorers.append(fit_scorer(len(texts), *found, bad[len(seen) :], mostly))
     return Classifier(*scorers)
