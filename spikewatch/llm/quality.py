@@ -24,7 +24,7 @@ from spikewatch.llm.tables import id_and_text, table
 from spikewatch.llm.words import ALNUM, chunks, mix, split_words
 
 #: Labelled documents, chosen by hash, from which toxic words and the scorers' weights are learned.
-SAMPLE = 8_000
+SAMPLE = 5_000
 #: Labelled toxic documents that must hold a word before it counts as typical, and its least share of toxic ones among all that hold it.
 TYPICAL, SHARE = 3, 0.9
 #: Lists into which typical words are dealt, each a labeller.
@@ -53,6 +53,16 @@ def _shapes(texts: pa.Array):
     return words, traits
 
 
+def _in_parts(function, texts: pa.Array) -> list[tuple]:
+    """Results of ``function`` for a few texts at a time, each with the number of texts before; keeps the memory of a large sample low."""
+    return [(at, function(texts.slice(at, 200))) for at in range(0, len(texts) or 1, 200)]
+
+
+def _joined(parts: list[tuple]) -> tuple:
+    """Rows, hashes and values of several parts as one, with rows counted through."""
+    return tuple(np.concatenate(x) for x in zip(*((found[0] + at, *found[1:]) for at, found in parts)))
+
+
 def _share(words, trait: np.ndarray) -> np.ndarray:
     total = np.concatenate([[0.0], np.cumsum(trait)])
     return (total[words.first[1:]] - total[words.first[:-1]]) / np.maximum(words.counts, 1)
@@ -71,7 +81,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def typical_terms(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """Sorted codes of the words that stand almost only in toxic texts."""
-    row, code = _terms(texts)
+    row, code = _joined(_in_parts(_terms, texts))
     every, number = np.unique(code, return_inverse=True)
     bad = np.bincount(number, weights=toxic[row], minlength=len(every))
     return every[(bad >= TYPICAL) & (bad >= SHARE * np.bincount(number, minlength=len(every)))]
@@ -188,7 +198,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier:
 
     patterns = docs.select("text").mapInArrow(voted, "junk array<int>, abuse array<int>").groupBy("junk", "abuse").count().collect()
     scorers = []
-    for name, own, found, mostly in zip(("junk", "abuse"), votes(texts, terms), features(texts), (0.0, 0.5)):
+    for kind, (name, mostly) in enumerate((("junk", 0.0), ("abuse", 0.5))):
+        own = np.concatenate([v[kind] for _, v in _in_parts(lambda t: votes(t, terms), texts)])
+        found = _joined([(at, f[kind]) for at, f in _in_parts(features, texts)])
         seen = np.array([r[name] for r in patterns], dtype=np.int64).reshape(len(patterns), own.shape[1])
         bad = posteriors(np.concatenate([seen, own]), np.concatenate([[r["count"] for r in patterns], np.zeros(len(own))]))
         scorers.append(fit_scorer(len(texts), *found, bad[len(seen) :], mostly))
