@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.llm.tables import table
+from spikewatch.llm.tables import smallest, table
 from spikewatch.llm.words import LOWER, chunks, text_buffer
 
 #: Bytes of a window.
@@ -125,11 +125,11 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Network:
     by = F.xxhash64("doc_id", F.lit("sample"))
     length = F.char_length("text")
     start = F.pmod(by, F.greatest(length - LENGTH // 2, F.lit(1))) + 1
-    rows = (
-        labelled.where("lang is not null and text is not null and length(text) > 0")
-        .select(by.alias("by"), F.substring("text", start.cast("int"), F.lit(LENGTH)).alias("text"), "lang")
-        .orderBy("by", "text").limit(sample).collect()
+    labelled = labelled.where("lang is not null")
+    windows = labelled.where("text is not null and length(text) > 0").select(
+        by.alias("by"), F.substring("text", start.cast("int"), F.lit(LENGTH)).alias("text"), "lang"
     )
+    rows = smallest(windows, F.col("by"), sample, labelled.count()).collect()
     languages = sorted({r["lang"] for r in rows})
     if not languages:
         return Network([], np.zeros((WIDEST, 256, 1), np.float32), np.zeros((1, 0), np.float32), np.zeros(0, np.float32))

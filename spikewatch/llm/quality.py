@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.llm.tables import id_and_text, table
+from spikewatch.llm.tables import id_and_text, smallest, table
 from spikewatch.llm.words import ALNUM, chunks, mix, split_words
 
 #: Labelled documents, chosen by hash, from which toxic words and the scorers' weights are learned.
@@ -185,7 +185,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier:
     docs = id_and_text(docs)
     by = F.xxhash64("doc_id", F.lit("sample"))
     chosen = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic").where("toxic is not null and doc_id is not null")
-    chosen = chosen.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(by, "doc_id").limit(sample)
+    chosen = smallest(chosen.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), by, sample, chosen.count())
     rows = docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").orderBy("doc_id").limit(sample).toArrow()
     texts = pa.concat_arrays(rows.column("text").chunks) if rows.num_rows else pa.array([], pa.string())
     toxic = rows.column("toxic").to_numpy().astype(float) if rows.num_rows else np.zeros(0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.session import run_dir
@@ -23,3 +23,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the two columns that text jobs need, as ``doc_id`` long and ``text`` string, whatever else the table holds."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+
+
+def smallest(df: DataFrame, by: Column, number: int, rows: int) -> DataFrame:
+    """The ``number`` rows of ``df`` with the smallest 64-bit hashes ``by``; ties by all other columns.
+
+    ``rows`` is how many ``df`` has, or more.  With it, hashes far above the cut are dropped where they are
+    read, and the tasks together pass on about ``4 * number`` rows rather than ``number`` each.
+    """
+    if rows > 4 * number:
+        df = df.where(by < F.lit(int(2**64 * 4 * number / rows) - 2**63))
+    return df.orderBy(by, *df.columns).limit(number)
