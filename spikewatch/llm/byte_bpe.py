@@ -162,6 +162,8 @@ def round_trip(docs: DataFrame, path: str | None = None) -> DataFrame:
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(decoded_sha, pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
+        # The Python worker lives on and serves other stages, which need the memory.
+        bpe.known.clear()
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
