@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are cut into words at once; one text is never split.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -69,7 +69,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _runs(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Mixed codes of ``values[start:end]`` for each pair of bounds."""
-    up, down = _powers(max(20, int(len(values)).bit_length()))
+    up, down = _powers(max(18, int(len(values)).bit_length()))
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * up[: len(values)], out=total[1:])
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
