@@ -85,6 +85,11 @@ def new_price_rows(filled: DataFrame, prices: DataFrame) -> DataFrame:
     return filled.join(prices.select("symbol_id", "date"), ["symbol_id", "date"], "left_anti")
 
 
+def with_archive(prices: DataFrame, archive: DataFrame) -> DataFrame:
+    """Stored quotes together with archived days; a day in both keeps its stored values."""
+    return prices.unionByName(new_price_rows(archive, prices))
+
+
 def price_measures(prices: DataFrame) -> DataFrame:
     """Average price and dollar volume per price row, in double precision.
 

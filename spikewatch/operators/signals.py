@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spikewatch.operators.daily import forward_averages
+
 
 def apply_threshold(scores: DataFrame, threshold: float = 0.2, score: str = "score") -> DataFrame:
     """``buy`` is true when the score is strictly above the threshold; NULL or NaN gives false."""
@@ -68,3 +70,52 @@ def notice_text(renames: DataFrame) -> DataFrame:
         ).alias("body"),
         F.lit("text/plain").alias("content_type"),
     )
+
+
+def _escape_html(c: Column) -> Column:
+    for plain, safe in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;")):
+        c = F.replace(c, F.lit(plain), F.lit(safe))
+    return c
+
+
+def summary_notices(digest: DataFrame) -> DataFrame:
+    """Outbox rows that tell each digest's buys, as HTML."""
+    return digest.select(
+        F.lit("prediction").alias("topic"),
+        "date",
+        F.lit(None).cast("bigint").alias("symbol_id"),
+        F.lit(None).cast("bigint").alias("requested"),
+        F.concat(F.lit("Daily Summary for "), F.date_format("date", "yyyy-MM-dd")).alias("subject"),
+        F.concat(F.lit("<html><body><p>Buy signals: "), _escape_html(F.col("tickers")), F.lit("</p></body></html>")).alias("body"),
+        F.lit("text/html").alias("content_type"),
+    )
+
+
+def error_notices(failed: DataFrame) -> DataFrame:
+    """Outbox rows that pass on the text of failed board fetches."""
+    return failed.select(
+        F.lit("error").alias("topic"), "date", "symbol_id", "requested",
+        F.lit("ERROR ALERT").alias("subject"), F.col("text").alias("body"), F.lit("text/plain").alias("content_type"),
+    )
+
+
+def signal_backtest(scores: DataFrame, daily: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """What followed the buys, and what followed all scored days, month by month.
+
+    ``scores`` has one ``score`` per symbol and day, ``daily`` the measures and targets.  Days without a target
+    or with a price that is not above 0 do not count.  ``kind`` is ``buy`` or ``all`` (buys included), ``hits``
+    the days whose target is above 0, and ``mean_gain`` the mean of the next five days' average price over the
+    day's own, less 1.  A month without buys has no ``buy`` row.
+    """
+    key = ["symbol_id", "date"]
+    counted = daily.where(F.col("defined_target").isNotNull() & (F.col("ohlc_average") > 0)).select(*key, "ohlc_average", "defined_target")
+    rows = apply_threshold(scores, threshold).join(counted, key).join(forward_averages(daily).select(*key, "a5"), key)
+    kinds = F.when(F.col("buy"), F.array(F.lit("all"), F.lit("buy"))).otherwise(F.array(F.lit("all")))
+    return (
+        rows.select(
+            F.trunc("date", "month").alias("month"), F.explode(kinds).alias("kind"),
+            (F.col("defined_target") > 0).cast("bigint").alias("hit"), (F.col("a5") / F.col("ohlc_average") - 1).alias("gain"),
+        )
+        .groupBy("month", "kind")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("hit").alias("hits"), F.avg("gain").alias("mean_gain"))
+    )

@@ -19,10 +19,11 @@ from spikewatch.operators import features as FE
 from spikewatch.operators import messages as M
 from spikewatch.operators import posts as PO
 from spikewatch.operators import prices as PR
+from spikewatch.operators import scoring as SC
 from spikewatch.operators import signals as SG
 from spikewatch.operators import splits as SP
 from spikewatch.operators import symbols as SY
-from spikewatch.schemas import DAILY
+from spikewatch.schemas import DAILY, OUTBOX
 from spikewatch.sources import pages as PG
 from spikewatch.sources.price_files import newest_files, read_price_csv
 from spikewatch.sources.tables import TableStore, conform
@@ -32,23 +33,30 @@ def _only(df: DataFrame, ids: DataFrame | None) -> DataFrame:
     return df if ids is None else df.join(ids.select("symbol_id"), "symbol_id", "left_semi")
 
 
-def check_renames(store: TableStore, now, ids: DataFrame | None = None) -> DataFrame:
-    """Log changed board codes, update the registry and draft one notice per change."""
+def _board_pages(store: TableStore, ids: DataFrame | None, pages: DataFrame | None) -> DataFrame:
+    pages = store.read("landed_pages") if pages is None else pages
+    return _only(pages.where(F.col("kind") == "board"), ids)
+
+
+def check_renames(store: TableStore, now, ids: DataFrame | None = None, pages: DataFrame | None = None) -> DataFrame:
+    """Log changed board codes, update the registry and draft one notice per change.
+
+    ``pages`` are the board pages to read, by default all landed ones.
+    """
     symbols = store.read("symbols")
-    links = PG.extract_board_link(_only(store.read("landed_pages").where(F.col("kind") == "board"), ids))
+    links = PG.extract_board_link(_board_pages(store, ids, pages))
     renames = SY.detect_renames(_only(symbols, ids), links).persist()
     changes = SY.rename_changes(renames, now)
     store.append("symbol_changes", changes)
     store.replace("symbols", SY.apply_renames(symbols, renames, now))
-    store.write_side("outbox", SG.notice_text(renames))
+    store.write_side("outbox", conform(SG.notice_text(renames), OUTBOX))
     renames.unpersist()
     return changes
 
 
-def load_board_pages(store: TableStore, ids: DataFrame | None = None) -> DataFrame:
+def load_board_pages(store: TableStore, ids: DataFrame | None = None, pages: DataFrame | None = None) -> DataFrame:
     """Parse landed board pages and append the posts not yet stored; rejects go to a side table."""
-    pages = _only(store.read("landed_pages").where(F.col("kind") == "board"), ids)
-    new, rejected = PO.load_board_posts(pages, store.read("posts"))
+    new, rejected = PO.load_board_posts(_board_pages(store, ids, pages), store.read("posts"))
     new = new.persist()
     store.append("posts", new)
     store.write_side("rejected_posts", rejected)
@@ -56,9 +64,12 @@ def load_board_pages(store: TableStore, ids: DataFrame | None = None) -> DataFra
 
 
 def load_price_files(store: TableStore, as_of="2021-07-01", ids: DataFrame | None = None,
-                     fill_volume: str = "carry") -> DataFrame:
-    """Parse the newest quote file per ticker, fill business days and append unstored days."""
-    rows = read_price_csv(newest_files(store.read("price_files")))
+                     fill_volume: str = "carry", files: DataFrame | None = None) -> DataFrame:
+    """Parse the newest quote file per ticker, fill business days and append unstored days.
+
+    ``files`` are the quote files to read, by default all landed ones.
+    """
+    rows = read_price_csv(newest_files(store.read("price_files") if files is None else files))
     validated = PR.validate_price_rows(rows, store.read("symbols")).persist()
     if ids is not None:
         validated = validated.join(ids.select("symbol_id"), "symbol_id", "left_semi").unionByName(
@@ -119,14 +130,58 @@ def daily_refresh(store: TableStore, as_of="2021-07-01", now="2021-07-01 00:00:0
     return _only(daily, ids)
 
 
-def onboard_symbols(store: TableStore, now="2021-07-01 00:00:00", as_of="2021-07-01") -> DataFrame:
-    """Register requested boards, then backfill their posts, prices and daily rows (no targets)."""
+def score_daily(store: TableStore, scorer, now, column: str = "final_prediction", num_days: int = 60) -> None:
+    """Score the eligible daily rows that have no score yet, and store the scores.
+
+    Feature windows are built from the stored prices and posts, so posts that came late count.
+    """
+    daily = store.read("daily")
+    measured = D.combine_daily(store.read("prices"), store.read("posts")).join(
+        daily.select("symbol_id", "date", column), ["symbol_id", "date"]
+    )
+    scores = SC.score_rows(measured, scorer, "append", column, num_days)
+    store.replace("daily", SC.write_predictions(daily, scores, column, now))
+
+
+def register_requested(store: TableStore, now) -> DataFrame:
+    """Add the requested boards that are not registered yet; returns their registry rows."""
     new, rejected = SY.register_symbols(store.read("symbols"), store.read("symbol_requests"), now)
     new = new.persist()
     store.append("symbols", new)
     store.write_side("rejected_requests", rejected)
-    ids = new.select("symbol_id")
-    load_board_pages(store, ids)
+    return new
+
+
+def daily_run(store: TableStore, scorer, as_of, now, pages: str = "landed_pages", files: str = "price_files") -> DataFrame:
+    """A day's whole run: new boards, renames, posts, quotes, daily rows, targets and scores.
+
+    ``pages`` and ``files`` name the tables that hold the day's landing; ``scorer`` maps rows with ``features``
+    to rows with a raw output ``raw``.  Returns the daily rows of the price days that this run added, with the
+    ticker as it is afterwards.  Running it again adds nothing.
+    """
+    register_requested(store, now)
+    landed = SY.pages_of_boards(store.read(pages), store.read("symbols"))
+    check_renames(store, now, pages=landed)
+    load_board_pages(store, pages=landed)
+    added = load_price_files(store, as_of, files=store.read(files))
+    refresh_daily(store, now)
+    score_daily(store, scorer, now)
+    rows = store.read("daily").join(added.select("symbol_id", "date"), ["symbol_id", "date"], "left_semi")
+    return rows.join(store.read("symbols").select("symbol_id", "symbol"), "symbol_id").select(
+        "symbol_id", "symbol", "date", "ohlc_average", "dollar_volume", "num_posts", "defined_target", "final_prediction"
+    )
+
+
+def run_notices(store: TableStore, digest: DataFrame) -> DataFrame:
+    """Put the daily summaries and an alert for each failed board fetch into the outbox; nothing is sent."""
+    notices = SG.summary_notices(digest).unionByName(SG.error_notices(PG.failed_boards(store.read("landed_pages"))))
+    return store.spark.read.schema(OUTBOX).parquet(store.write_side("outbox", conform(notices, OUTBOX)))
+
+
+def onboard_symbols(store: TableStore, now="2021-07-01 00:00:00", as_of="2021-07-01") -> DataFrame:
+    """Register requested boards, then backfill their posts, prices and daily rows (no targets)."""
+    ids = register_requested(store, now).select("symbol_id")
+    load_board_pages(store, ids, SY.pages_of_boards(store.read("landed_pages"), store.read("symbols")))
     load_price_files(store, as_of, ids)
     rows = D.combine_daily(_only(store.read("prices"), ids), _only(store.read("posts"), ids))
     fresh = rows.join(store.read("daily").select("symbol_id", "date"), ["symbol_id", "date"], "left_anti")

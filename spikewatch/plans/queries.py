@@ -121,12 +121,7 @@ def board_code_parts(spark, d):
 
 
 def register_symbols(spark, d):
-    store = _store(spark, d, "register_symbols")
-    new, rejected = SY.register_symbols(store.read("symbols"), store.read("symbol_requests"), NOW)
-    new = new.persist()
-    store.append("symbols", new)
-    store.write_side("rejected_requests", rejected)
-    return new.drop("symbol_id")
+    return jobs.register_requested(_store(spark, d, "register_symbols"), NOW).drop("symbol_id")
 
 
 def extract_board_link(spark, d):
@@ -268,7 +263,9 @@ def mark_ineligible(spark, d):
 
 
 def block_averages(spark, d):
-    return FE.block_averages(daily_table(spark, d), 1200, 12)
+    """Block means of 1,200-day windows, over the archived and the stored quotes."""
+    prices = PR.with_archive(_t(spark, d, "prices"), _t(spark, d, "price_archive"))
+    return FE.block_averages(D.combine_daily(prices, _t(spark, d, "posts")), 1200, 12)
 
 
 def trim_warmup(spark, d):

@@ -72,6 +72,9 @@ DAILY = schema_of(
     "created_date TIMESTAMP_NTZ, modified_date TIMESTAMP_NTZ"
 )
 SIGNAL_LOG = schema_of("date DATE, symbol STRING")
+OUTBOX = schema_of(
+    "topic STRING, date DATE, symbol_id BIGINT, requested BIGINT, subject STRING, body STRING, content_type STRING"
+)
 RANKINGS = schema_of("kind STRING, snapshot_date DATE, rank BIGINT, board_code STRING")
 SCORES = schema_of(
     "model STRING, param_value STRING, train_auc DOUBLE, test_auc DOUBLE, "
@@ -85,8 +88,11 @@ TABLES = {
     "posts": POSTS,
     "messages": MESSAGES,
     "prices": PRICES,
+    "price_archive": PRICES,
     "price_files": PRICE_FILES,
+    "next_files": PRICE_FILES,
     "landed_pages": LANDED_PAGES,
+    "next_pages": LANDED_PAGES,
     "lexicon": LEXICON,
     "app_parameters": APP_PARAMETERS,
     "daily": DAILY,

@@ -220,20 +220,38 @@ def add_tombstones(pages: DataFrame) -> DataFrame:
     )
 
 
+def board_link(html: Column, link_id: str = BOARD_LINK_ID) -> Column:
+    """The board code in a page's link to its own board (``href="/code/"``), or NULL without that link."""
+    tag = _tag(html, "a", link_id)
+    href = _attr(tag, "href")
+    return F.when(tag != "", F.substring(href, 2, F.greatest(F.length(href) - 2, F.lit(0))))
+
+
 def extract_board_link(pages: DataFrame, link_id: str = BOARD_LINK_ID) -> DataFrame:
     """The board's current code from its self-link, per symbol, from the latest page.
 
-    ``href="/code/"`` gives ``code``.  Ties in fetch time keep the smallest code.
+    Ties in fetch time keep the smallest code.  Pages without a symbol are left out.
     """
-    tag = _tag(F.col("html"), "a", link_id)
-    href = _attr(tag, "href")
-    links = pages.where((F.col("kind") == "board") & (tag != "")).select(
-        "symbol_id", "fetched_at", F.substring(href, 2, F.greatest(F.length(href) - 2, F.lit(0))).alias("board_code")
+    links = pages.where((F.col("kind") == "board") & F.col("symbol_id").isNotNull()).select(
+        "symbol_id", "fetched_at", board_link(F.col("html"), link_id).alias("board_code")
     )
-    latest = links.groupBy("symbol_id").agg(F.max("fetched_at").alias("fetched_at"))
-    return links.join(latest, ["symbol_id", "fetched_at"]).groupBy("symbol_id").agg(
-        F.min("board_code").alias("board_code")
+    # Equal fetch times are settled first, so that one parse of each page is enough.
+    per_fetch = links.groupBy("symbol_id", "fetched_at").agg(F.min("board_code").alias("board_code"))
+    latest = per_fetch.where("board_code is not null").groupBy("symbol_id").agg(F.max(F.struct("fetched_at", "board_code")).alias("l"))
+    return latest.select("symbol_id", F.col("l.board_code").alias("board_code"))
+
+
+def failed_boards(pages: DataFrame) -> DataFrame:
+    """Board fetches that brought a page without the post table: one row per board, request and day, with its text.
+
+    The text is that of the day's latest such page; of pages fetched at the same time, the smallest text.
+    """
+    failed = pages.where((F.col("kind") == "board") & ~has_table(F.col("html"))).select(
+        "symbol_id", "requested", F.to_date("fetched_at").alias("date"), "fetched_at", _strip(html_text(F.col("html"))).alias("text")
     )
+    key = ["symbol_id", "requested", "date"]
+    per_fetch = failed.groupBy(*key, "fetched_at").agg(F.min("text").alias("text"))
+    return per_fetch.groupBy(*key).agg(F.max(F.struct("fetched_at", "text")).alias("p")).select(*key, F.col("p.text").alias("text"))
 
 
 def _element_body(html: Column, element_id: str) -> Column:
