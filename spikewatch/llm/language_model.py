@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.llm.language import fold
-from spikewatch.llm.tables import id_and_text, saved, table
+from spikewatch.llm.tables import id_and_text, saved, smallest, table
 from spikewatch.llm.words import SPACED, Words, chunks, split_words
 
 WINDOW, CONTEXT = 32, 8
@@ -91,26 +91,36 @@ class Attention:
     params: dict[str, np.ndarray]
 
     def forward(self, x: np.ndarray, skip: int = 0):
-        """Class scores after each place from ``skip`` on, for windows of input classes; also what training needs."""
+        """What the model holds after each place from ``skip`` on, for windows of input classes; also what training needs.
+
+        Scores stand with the earlier places first, as sums and maxima over a long last axis are slow.
+        """
         p = self.params
-        e = p["embed"][x] + p["place"]
-        q, k, v = e[:, skip:] @ p["query"], e @ p["key"], e @ p["value"]
-        scores = q @ k.transpose(0, 2, 1)
-        scores += _MASK[skip:]
-        scores -= scores.max(axis=-1, keepdims=True)
+        e = p["embed"].take(x, axis=0) + p["place"]
+        q, k, v = _times(e[:, skip:], p["query"]), _times(e, p["key"]), _times(e, p["value"])
+        scores = k @ q.transpose(0, 2, 1)
+        scores += _MASK[:, skip:]
+        scores -= scores.max(axis=1, keepdims=True)
         np.exp(scores, out=scores)
-        scores /= scores.sum(axis=-1, keepdims=True)
+        scores /= scores.sum(axis=1, keepdims=True)
+        scores = scores.transpose(0, 2, 1)
         h = e[:, skip:] + scores @ v
-        return h @ p["out"] + p["bias"], (e, q, k, v, scores, h)
+        return h, (e, q, k, v, scores)
+
+    def log_chance(self, h: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each target class's probability."""
+        scores = self.params["out"].T @ h.reshape(-1, h.shape[-1]).T + self.params["bias"][:, None]
+        scores -= scores.max(axis=0)
+        own = scores[target.ravel(), np.arange(target.size)]
+        return (own - np.log(np.exp(scores).sum(axis=0))).reshape(target.shape)
 
 
-_MASK = np.where(np.tri(WINDOW, dtype=bool), 0, -1e9).astype(np.float32)
+_MASK = np.where(np.tri(WINDOW, dtype=bool).T, 0, -1e9).astype(np.float32)
 
 
-def _log_chance(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
-    scores = scores - scores.max(axis=-1, keepdims=True)
-    own = np.take_along_axis(scores, target[..., None], -1)[..., 0]
-    return own - np.log(np.exp(scores).sum(axis=-1))
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` for a matrix ``b``, as one product rather than one for each window."""
+    return (a.reshape(-1, a.shape[-1]) @ b).reshape(*a.shape[:-1], b.shape[1])
 
 
 def windows(ids: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -155,7 +165,8 @@ def train(ids: np.ndarray, bounds: np.ndarray, size: int, steps: int = STEPS, se
     for step in range(1, steps + 1 if len(x) else 1):
         rows = random.integers(0, len(x), 128)
         seen, wanted = inputs[x[rows]], y[rows]
-        scores, (e, q, k, v, a, h) = model.forward(seen, CONTEXT)
+        h, (e, q, k, v, a) = model.forward(seen, CONTEXT)
+        scores = _times(h, params["out"]) + params["bias"]
         real = wanted >= 0
         error = np.exp(scores - scores.max(axis=-1, keepdims=True))
         error /= error.sum(axis=-1, keepdims=True)
@@ -184,8 +195,8 @@ def log10_chances(model: Attention, ids: np.ndarray, bounds: np.ndarray) -> np.n
     out = np.zeros(len(bounds) - 1)
     for at in range(0, len(x), 64):
         wanted = y[at : at + 64]
-        scores, _ = model.forward(model.inputs[x[at : at + 64]], CONTEXT)
-        found = _log_chance(scores, model.outputs[wanted]) + model.within[wanted]
+        h, _ = model.forward(model.inputs[x[at : at + 64]], CONTEXT)
+        found = model.log_chance(h, model.outputs[wanted]) + model.within[wanted]
         np.add.at(out, row[at : at + 64], np.where(wanted >= 0, found, 0).sum(axis=1))
     return out / np.log(10)
 
@@ -195,7 +206,7 @@ def fit(docs: DataFrame, path: str, sample: int = SAMPLE) -> Attention:
     by = F.xxhash64("doc_id", F.lit("sample"))
     start = F.pmod(by, F.greatest(F.char_length("text") - PIECE, F.lit(1))) + 1
     rows = docs.where("text is not null").select(by.alias("by"), F.substring("text", start.cast("int"), F.lit(PIECE)).alias("text"))
-    texts = [r["text"] for r in rows.orderBy("by", "text").limit(sample).collect()]
+    texts = [r["text"] for r in smallest(rows, F.col("by"), sample, docs.count()).collect()]
     tokens, words = subwords(path), split_words(pa.array(texts, pa.string()), SPACED, lower=True)
     ids, bounds = tokens.ids(words)
     return train(ids, bounds[words.first], tokens.size)
@@ -255,7 +266,7 @@ def score_documents(docs: DataFrame, held_out: Column, path: str | None = None)
             )
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_frequent long, frequent_score double, score double, rest array<long>"
-    scored = saved(docs.mapInArrow(run, schema).withColumn("row", F.expr("uuid()")), "scored")
+    scored = saved(docs.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
     n = F.coalesce("n", F.lit(0))
     rest = (
         scored.select("row", F.explode("rest").alias("word")).join(counts, "word", "left").groupBy("row")
