@@ -36,6 +36,8 @@ SAMPLE, PIECE = 2_000, 2_000
 STEPS = 600
 #: Words whose ids a worker remembers.
 MEMORY = 300_000
+#: Bytes of text scored at once; the more, the fewer times a word's ids are looked up.
+CHUNK_BYTES = 2 << 20
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -246,7 +248,7 @@ def score_documents(docs: DataFrame, held_out: Column, path: str | None = None)
 
     def run(batches):
         head, chance, attention = model.value
-        for part in chunks(batches, "text"):
+        for part in chunks(batches, "text", CHUNK_BYTES):
             words = split_words(part.column("text"), SPACED, lower=True)
             ids, bounds = subwords(path).ids(words)
             code = words.code.view(np.int64)
