@@ -97,6 +97,10 @@ class Words(NamedTuple):
         """Codes of other byte spans of the same texts."""
         return _runs(_byte_values()[self.data], start, end)
 
+    def runs(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Codes of the runs of words between each pair of bounds."""
+        return _runs(self.code, start, end)
+
     def grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and code of every run of ``n`` words within one text."""
         left = np.repeat(self.first[1:], self.counts) - np.arange(len(self.start))
