@@ -1,8 +1,8 @@
 """Language-model scores: a small causal self-attention model, and word frequencies of the whole corpus.
 
-The attention model is trained in NumPy on subword ids of a bounded sample.  Ids fall into
-classes: the model predicts the next class from the ids before it, and the id follows from
-its class by frequency, so a step costs a softmax over ``CLASSES`` values.  Long texts are
+The attention model is trained in NumPy on subword ids of a bounded sample.  It predicts the
+next id by a hierarchical softmax: ids are the leaves of Huffman's tree, and every fork on the
+way to one is decided from the ids before it, so an id costs about ten decisions.  Long texts are
 read in overlapping windows of ``WINDOW`` ids; each id is scored once, in the window that
 shows it at least ``CONTEXT`` ids before it.
 
@@ -14,6 +14,7 @@ that make up at least one in ``HEAD`` of all tokens are sent to every task, at m
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 from dataclasses import dataclass
 from itertools import chain
@@ -29,7 +30,7 @@ from spikewatch.llm.tables import id_and_text, saved, smallest, table
 from spikewatch.llm.words import SPACED, Words, chunks, split_words
 
 WINDOW, CONTEXT = 32, 8
-CLASSES, INPUTS, WIDTH = 64, 512, 16
+INPUTS, WIDTH = 512, 16
 HEAD = 500_000
 #: Training documents, chosen by hash, and characters of each, that the attention model learns from.
 SAMPLE, PIECE = 2_000, 2_000
@@ -85,11 +86,12 @@ def subwords(path: str) -> Subwords:
 
 @dataclass
 class Attention:
-    """One causal attention head over classes of ids."""
+    """One causal attention head that leads to an id by yes-or-no decisions, each taken from the context."""
 
     inputs: np.ndarray  #: input class of each id
-    outputs: np.ndarray  #: output class of each id
-    within: np.ndarray  #: natural logarithm of each id's chance within its output class
+    nodes: np.ndarray  #: decisions on the way to each id, one id after the other
+    sides: np.ndarray  #: 1 or -1, the answer to each of them that leads to the id
+    ends: np.ndarray  #: end of each id's decisions
     params: dict[str, np.ndarray]
 
     def forward(self, x: np.ndarray, skip: int = 0):
@@ -109,12 +111,43 @@ class Attention:
         h = e[:, skip:] + scores @ v
         return h, (e, q, k, v, scores)
 
+    def decisions(self, h: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The decisions that lead to each target id, the first one of each target, the right answers and their odds (logarithm)."""
+        start, end = self.ends[target - 1] * (target > 0), self.ends[target]
+        first = np.concatenate([[0], np.cumsum(end - start)])
+        row = np.repeat(np.arange(len(target)), end - start)
+        at = np.arange(first[-1]) + (start - first[:-1])[row]
+        node = self.nodes[at]
+        odds = np.einsum("ij,ij->i", h.take(row, axis=0), self.params["node"].take(node, axis=0)) + self.params["lean"][node]
+        return node, first, self.sides[at], odds * self.sides[at]
+
     def log_chance(self, h: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each target class's probability."""
-        scores = self.params["out"].T @ h.reshape(-1, h.shape[-1]).T + self.params["bias"][:, None]
-        scores -= scores.max(axis=0)
-        own = scores[target.ravel(), np.arange(target.size)]
-        return (own - np.log(np.exp(scores).sum(axis=0))).reshape(target.shape)
+        """Natural logarithm of each target id's probability, for one row of ``h`` each."""
+        if not len(target):
+            return np.zeros(0)
+        _, first, _, odds = self.decisions(h, target)
+        return -np.add.reduceat(np.log(1 + np.exp(np.minimum(-odds, 80))), first[:-1])
+
+
+def decision_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Huffman's tree over ids: ``nodes``, ``sides`` and ``ends`` as in ``Attention``, and each decision's odds by frequency alone."""
+    size = len(counts)
+    heap = [(n, i) for i, n in enumerate(counts.tolist())]
+    heapq.heapify(heap)
+    parent, side, lean = np.zeros(2 * size - 1, np.int64), np.full(2 * size - 1, -1, np.int8), np.zeros(size - 1, np.float32)
+    for new in range(size, 2 * size - 1):
+        (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
+        parent[left] = parent[right] = new
+        side[right], lean[new - size] = 1, np.log(b / a)
+        heapq.heappush(heap, (a + b, new))
+    found, row, at = [], np.arange(size), np.arange(size)
+    while len(row):
+        found.append((row, parent[at] - size, side[at]))
+        up = parent[at]
+        row, at = row[up < 2 * size - 2], up[up < 2 * size - 2]
+    row, nodes, sides = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(row, kind="stable")
+    return nodes[order].astype(np.int32), sides[order], np.cumsum(np.bincount(row, minlength=size)), lean
 
 
 _MASK = np.where(np.tri(WINDOW, dtype=bool).T, 0, -1e9).astype(np.float32)
@@ -144,50 +177,85 @@ def windows(ids: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray,
     return x, np.where(there, sequence[np.where(there, first[row][:, None] + target, 0)], -1), row
 
 
-def train(ids: np.ndarray, bounds: np.ndarray, size: int, steps: int = STEPS, seed: int = 1) -> Attention:
-    """Fit the model to texts of ids below ``size`` by Adam; the last id ends every text."""
-    random = np.random.default_rng(seed)
-    counts = np.bincount(ids, minlength=size) + 0.0
-    counts[size - 1] = len(bounds) - 1
+def untrained(counts: np.ndarray, seed: int = 1) -> Attention:
+    """A model that gives each id its chance by ``counts``, whatever the context."""
+    random, size = np.random.default_rng(seed), len(counts)
     order = np.argsort(-counts, kind="stable")
-    inputs, outputs = np.zeros(size, np.int64), np.zeros(size, np.int64)
-    for classes, fine in ((outputs, CLASSES), (inputs, INPUTS)):
-        own = min(fine * 3 // 4, size)
-        classes[order[:own]] = np.arange(own)
-        classes[order[own:]] = own + np.arange(size - own) % (fine - own)
-    total = np.bincount(outputs, weights=counts + 0.1, minlength=CLASSES)
+    inputs, own = np.zeros(size, np.int64), min(INPUTS * 3 // 4, size)
+    inputs[order[:own]] = np.arange(own)
+    inputs[order[own:]] = own + np.arange(size - own) % (INPUTS - own)
+    nodes, sides, ends, lean = decision_tree(counts + 0.1)
     shape = lambda *s: random.normal(0, 0.2, s).astype(np.float32)
-    params = {
+    return Attention(inputs, nodes, sides, ends, {
         "embed": shape(INPUTS, WIDTH), "place": shape(WINDOW, WIDTH), "query": shape(WIDTH, WIDTH), "key": shape(WIDTH, WIDTH),
-        "value": shape(WIDTH, WIDTH), "out": shape(WIDTH, CLASSES), "bias": np.zeros(CLASSES, np.float32),
-    }
-    model = Attention(inputs, outputs, np.log((counts + 0.1) / total[outputs]), params)
-    x, y, _ = windows(ids, bounds, size - 1)
-    mean, square = ({k: np.zeros_like(v) for k, v in params.items()} for _ in range(2))
-    for step in range(1, steps + 1 if len(x) else 1):
-        rows = random.integers(0, len(x), 128)
-        seen, wanted = inputs[x[rows]], y[rows]
+        "value": shape(WIDTH, WIDTH), "node": np.zeros((size - 1, WIDTH), np.float32), "lean": lean,
+    })
+
+
+def _sums(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the rows of ``values`` with each index below ``size``."""
+    out = np.zeros((size, values.shape[1]), values.dtype)
+    order = np.argsort(index, kind="stable")
+    index = index[order]
+    start = np.flatnonzero(np.diff(index, prepend=-1))
+    out[index[start]] = np.add.reduceat(values[order], start)
+    return out
+
+
+class Learner:
+    """Improves a model's parameters in place: decisions by Adagrad, as most are rare, and all else by Adam."""
+
+    def __init__(self, model: Attention):
+        self.model, self.step = model, 0
+        self.mean, self.square = ({k: np.zeros_like(v) for k, v in model.params.items()} for _ in range(2))
+        #: How often each row of each parameter was used.
+        self.used = {k: np.zeros(len(v)) for k, v in model.params.items()}
+
+    def learn(self, x: np.ndarray, y: np.ndarray, rate: float) -> None:
+        """One step on windows of ids ``x`` and the ids to predict ``y``."""
+        model, params = self.model, self.model.params
+        seen, real = model.inputs[x], y >= 0
         h, (e, q, k, v, a) = model.forward(seen, CONTEXT)
-        scores = _times(h, params["out"]) + params["bias"]
-        real = wanted >= 0
-        error = np.exp(scores - scores.max(axis=-1, keepdims=True))
-        error /= error.sum(axis=-1, keepdims=True)
-        np.put_along_axis(error, outputs[wanted][..., None], np.take_along_axis(error, outputs[wanted][..., None], -1) - 1, -1)
-        error *= real[..., None] / real.sum()
-        g = {"out": np.einsum("nti,ntj->ij", h, error), "bias": error.sum(axis=(0, 1))}
-        dh = error @ params["out"].T
+        known = h[real]
+        node, first, right, odds = model.decisions(known, y[real])
+        error = (-right / (1 + np.exp(np.minimum(odds, 80)))).astype(np.float32)
+        dh = np.zeros_like(h)
+        dh[real] = np.add.reduceat(params["node"].take(node, axis=0) * error[:, None], first[:-1]) / len(known)
+        g = {"node": _sums(node, known.repeat(np.diff(first), axis=0) * error[:, None], len(params["node"])), "lean": np.bincount(node, weights=error, minlength=len(params["lean"])).astype(np.float32)}
         da = dh @ v.transpose(0, 2, 1)
         ds = a * (da - (da * a).sum(axis=-1, keepdims=True))
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
-        de = dk @ params["key"].T + dv @ params["value"].T
-        de[:, CONTEXT:] += dh + dq @ params["query"].T
-        g |= {"query": np.einsum("nti,ntj->ij", e[:, CONTEXT:], dq), "key": np.einsum("nti,ntj->ij", e, dk), "value": np.einsum("nti,ntj->ij", e, dv)}
-        g["place"], g["embed"] = de.sum(axis=0), np.zeros_like(params["embed"])
-        np.add.at(g["embed"], seen, de)
+        de = _times(dk, params["key"].T) + _times(dv, params["value"].T)
+        de[:, CONTEXT:] += dh + _times(dq, params["query"].T)
+        flat = lambda m: m.reshape(-1, WIDTH)
+        g |= {"query": flat(e[:, CONTEXT:]).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv), "place": de.sum(axis=0)}
+        g["embed"] = _sums(seen.ravel(), flat(de), INPUTS)
+        self.step += 1
         for name, p in params.items():
-            mean[name] += 0.1 * (g[name] - mean[name])
-            square[name] += 0.01 * (g[name] ** 2 - square[name])
-            p -= 0.02 * (1 - step / (steps + 1)) * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-6)
+            mean, square = self.mean[name], self.square[name]
+            if name in ("node", "lean"):
+                square += g[name] ** 2
+                p -= 5 * rate * g[name] / np.sqrt(1 + square)
+                continue
+            mean += 0.1 * (g[name] - mean)
+            square += 0.01 * (g[name] ** 2 - square)
+            p -= rate * (mean / (1 - 0.9**self.step)) / (np.sqrt(square / (1 - 0.99**self.step)) + 1e-6)
+        visits = np.bincount(node, minlength=len(params["node"]))
+        for name, used in self.used.items():
+            used += visits if name in ("node", "lean") else np.bincount(seen.ravel(), minlength=INPUTS) if name == "embed" else len(x)
+
+
+def train(ids: np.ndarray, bounds: np.ndarray, size: int, steps: int = STEPS, seed: int = 1, counts: np.ndarray | None = None) -> Attention:
+    """Fit the model to texts of ids below ``size``, the last of which ends every text; ``counts`` has each id's frequency if not theirs."""
+    if counts is None:
+        counts = np.bincount(ids, minlength=size) + 0.0
+        counts[size - 1] = len(bounds) - 1
+    random, model = np.random.default_rng(seed), untrained(counts, seed)
+    learner = Learner(model)
+    x, y, _ = windows(ids, bounds, size - 1)
+    for step in range(steps if len(x) else 0):
+        rows = random.integers(0, len(x), 128)
+        learner.learn(x[rows], y[rows], 0.02 * (1 - step / (steps + 1)))
     return model
 
 
@@ -197,9 +265,11 @@ def log10_chances(model: Attention, ids: np.ndarray, bounds: np.ndarray) -> np.n
     out = np.zeros(len(bounds) - 1)
     for at in range(0, len(x), 64):
         wanted = y[at : at + 64]
+        real = wanted >= 0
         h, _ = model.forward(model.inputs[x[at : at + 64]], CONTEXT)
-        found = model.log_chance(h, model.outputs[wanted]) + model.within[wanted]
-        np.add.at(out, row[at : at + 64], np.where(wanted >= 0, found, 0).sum(axis=1))
+        found = np.zeros(wanted.shape)
+        found[real] = model.log_chance(h[real], wanted[real])
+        np.add.at(out, row[at : at + 64], found.sum(axis=1))
     return out / np.log(10)
 
 
