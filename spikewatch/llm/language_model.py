@@ -1,7 +1,9 @@
 """Language-model scores: a small causal self-attention model, and word frequencies of the whole corpus.
 
-The attention model is trained in NumPy on subword ids of a bounded sample.  It predicts the
-next id by a hierarchical softmax: ids are the leaves of Huffman's tree, and every fork on the
+The attention model learns from the subword ids of all training documents.  It starts from the
+ids' frequencies in all of them and a first fit to a small sample; then each partition goes on
+training with its own texts, and the partitions' parameters are averaged, each row by how
+often it was used.  It predicts the next id by a hierarchical softmax: ids are the leaves of Huffman's tree, and every fork on the
 way to one is decided from the ids before it, so an id costs about ten decisions.  Long texts are
 read in overlapping windows of ``WINDOW`` ids; each id is scored once, in the window that
 shows it at least ``CONTEXT`` ids before it.
@@ -16,12 +18,13 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +35,13 @@ from spikewatch.llm.words import SPACED, Words, chunks, split_words
 WINDOW, CONTEXT = 32, 8
 INPUTS, WIDTH = 512, 16
 HEAD = 500_000
-#: Training documents, chosen by hash, and characters of each, that the attention model learns from.
+#: Training documents, chosen by hash, and characters of each, that the attention model's first fit learns from.
 SAMPLE, PIECE = 2_000, 2_000
 STEPS = 600
+#: Windows in a step of the training on all documents, and its rate.
+BATCH, RATE = 128, 0.004
+#: Parameters that are averaged together.
+BLOCK = 1 << 12
 #: Words whose ids a worker remembers.
 MEMORY = 300_000
 #: Bytes of text scored at once; the more, the fewer times a word's ids are looked up.
@@ -60,6 +67,14 @@ class Subwords:
     def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in order, and the first id of each word with the number of ids at the end."""
         code, first, number = np.unique(words.code, return_index=True, return_inverse=True)
+        flat, sizes = self.distinct(words, code, first)
+        each = sizes[number]
+        bounds = np.concatenate([[0], np.cumsum(each)])
+        shift = (np.cumsum(sizes) - sizes)[number] - bounds[:-1]
+        return flat[np.repeat(shift, each) + np.arange(bounds[-1])], bounds
+
+    def distinct(self, words: Words, code: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words, given each one's code and a place where it stands, and the number of ids of each."""
         if len(self.known) > MEMORY:
             self.known.clear()
         known, data = self.known, words.data.tobytes()
@@ -68,11 +83,7 @@ class Subwords:
                 known[c] = self.encoding.encode_ordinary(" " + data[a:b].decode("utf-8", "replace"))
         lists = [known[c] for c in code.tolist()]
         sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        flat = np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum()))
-        each = sizes[number]
-        bounds = np.concatenate([[0], np.cumsum(each)])
-        shift = (np.cumsum(sizes) - sizes)[number] - bounds[:-1]
-        return flat[np.repeat(shift, each) + np.arange(bounds[-1])], bounds
+        return np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum())), sizes
 
 
 _LOADED: dict[str, Subwords] = {}
@@ -192,14 +203,12 @@ def untrained(counts: np.ndarray, seed: int = 1) -> Attention:
     })
 
 
-def _sums(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Sum of the rows of ``values`` with each index below ``size``."""
-    out = np.zeros((size, values.shape[1]), values.dtype)
-    order = np.argsort(index, kind="stable")
+def _groups(index: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order that sorts ``index`` (below ``size``), the first place of each distinct value in it, and these values."""
+    order = np.argsort(index.astype(np.min_scalar_type(size)), kind="stable")
     index = index[order]
     start = np.flatnonzero(np.diff(index, prepend=-1))
-    out[index[start]] = np.add.reduceat(values[order], start)
-    return out
+    return order, start, index[start]
 
 
 class Learner:
@@ -221,28 +230,31 @@ class Learner:
         error = (-right / (1 + np.exp(np.minimum(odds, 80)))).astype(np.float32)
         dh = np.zeros_like(h)
         dh[real] = np.add.reduceat(params["node"].take(node, axis=0) * error[:, None], first[:-1]) / len(known)
-        g = {"node": _sums(node, known.repeat(np.diff(first), axis=0) * error[:, None], len(params["node"])), "lean": np.bincount(node, weights=error, minlength=len(params["lean"])).astype(np.float32)}
+        order, start, nodes = _groups(node, len(params["node"]))
+        error, token = error[order], np.repeat(np.arange(len(known)), np.diff(first))[order]
+        slopes = {"node": np.add.reduceat(known.take(token, axis=0) * error[:, None], start), "lean": np.add.reduceat(error, start)}
+        visits = np.diff(np.append(start, len(order)))
         da = dh @ v.transpose(0, 2, 1)
         ds = a * (da - (da * a).sum(axis=-1, keepdims=True))
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
         de = _times(dk, params["key"].T) + _times(dv, params["value"].T)
         de[:, CONTEXT:] += dh + _times(dq, params["query"].T)
         flat = lambda m: m.reshape(-1, WIDTH)
-        g |= {"query": flat(e[:, CONTEXT:]).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv), "place": de.sum(axis=0)}
-        g["embed"] = _sums(seen.ravel(), flat(de), INPUTS)
+        g = {"query": flat(e[:, CONTEXT:]).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv), "place": de.sum(axis=0)}
+        order, start, classes = _groups(seen.ravel(), INPUTS)
+        g["embed"] = np.zeros_like(params["embed"])
+        g["embed"][classes] = np.add.reduceat(flat(de)[order], start)
         self.step += 1
-        for name, p in params.items():
-            mean, square = self.mean[name], self.square[name]
-            if name in ("node", "lean"):
-                square += g[name] ** 2
-                p -= 5 * rate * g[name] / np.sqrt(1 + square)
-                continue
+        for name, slope in slopes.items():
+            self.square[name][nodes] += slope**2
+            params[name][nodes] -= 5 * rate * slope / np.sqrt(1 + self.square[name][nodes])
+            self.used[name][nodes] += visits
+        for name in g:
+            p, mean, square = params[name], self.mean[name], self.square[name]
             mean += 0.1 * (g[name] - mean)
             square += 0.01 * (g[name] ** 2 - square)
             p -= rate * (mean / (1 - 0.9**self.step)) / (np.sqrt(square / (1 - 0.99**self.step)) + 1e-6)
-        visits = np.bincount(node, minlength=len(params["node"]))
-        for name, used in self.used.items():
-            used += visits if name in ("node", "lean") else np.bincount(seen.ravel(), minlength=INPUTS) if name == "embed" else len(x)
+            self.used[name] += np.bincount(seen.ravel(), minlength=INPUTS) if name == "embed" else len(x)
 
 
 def train(ids: np.ndarray, bounds: np.ndarray, size: int, steps: int = STEPS, seed: int = 1, counts: np.ndarray | None = None) -> Attention:
@@ -273,26 +285,72 @@ def log10_chances(model: Attention, ids: np.ndarray, bounds: np.ndarray) -> np.n
     return out / np.log(10)
 
 
-def fit(docs: DataFrame, path: str, sample: int = SAMPLE) -> Attention:
-    """Train on a piece of each of at most ``sample`` documents, those with the smallest hashes."""
+def first_fit(docs: DataFrame, path: str, counts: np.ndarray, sample: int) -> Attention:
+    """Train on a piece of each of at most ``sample`` documents, those with the smallest hashes; ``counts`` has the ids' frequencies."""
     by = F.xxhash64("doc_id", F.lit("sample"))
     start = F.pmod(by, F.greatest(F.char_length("text") - PIECE, F.lit(1))) + 1
     rows = docs.where("text is not null").select(by.alias("by"), F.substring("text", start.cast("int"), F.lit(PIECE)).alias("text"))
     texts = [r["text"] for r in smallest(rows, F.col("by"), sample, docs.count()).collect()]
     tokens, words = subwords(path), split_words(pa.array(texts, pa.string()), SPACED, lower=True)
     ids, bounds = tokens.ids(words)
-    return train(ids, bounds[words.first], tokens.size)
+    return train(ids, bounds[words.first], tokens.size, counts=counts)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` (its code) and ``n`` for every distinct word of ``docs``, A-Z lowered."""
+def fit(docs: DataFrame, path: str, counts: np.ndarray) -> Attention:
+    """Train on all of ``docs``: each partition on its own from the first fit on, then averaged."""
+    model = first_fit(docs, path, counts, SAMPLE)
+    start = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
+        own = replace(start.value, params={k: v.copy() for k, v in start.value.params.items()})
+        learner, random = Learner(own), np.random.default_rng(1)
+        for part in chunks(batches, "text", CHUNK_BYTES):
+            words = split_words(part.column("text"), SPACED, lower=True)
+            ids, bounds = subwords(path).ids(words)
+            x, y, _ = windows(ids, bounds[words.first], len(own.inputs) - 1)
+            order = random.permutation(len(x))
+            for at in range(0, len(order), BATCH):
+                learner.learn(x[order[at : at + BATCH]], y[order[at : at + BATCH]], RATE)
+        if not learner.step:
+            return
+        used = np.concatenate([np.repeat(learner.used[k], v[0].size) for k, v in own.params.items()]).astype(np.float32)
+        change = np.concatenate([(v - start.value.params[k]).ravel() for k, v in own.params.items()]) * used
+        task = TaskContext.get().partitionId()
+        for at in range(0, len(used), BLOCK):
+            if used[at : at + BLOCK].any():
+                lists = [pa.array([v[at : at + BLOCK]], pa.list_(pa.float32())) for v in (used, change)]
+                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([task]), *lists], ["at", "task", "used", "change"])
+
+    def average(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("task")
+        used, change = (sum(v.values.to_numpy().astype(float) for v in rows.column(k)) for k in ("used", "change"))
+        return pa.table({"at": rows.column("at").slice(0, 1), "change": pa.array([change / np.maximum(used, 1)], pa.list_(pa.float32()))})
+
+    blocks = docs.select("text").mapInArrow(run, "at long, task long, used array<float>, change array<float>")
+    found = saved(blocks.groupBy("at").applyInArrow(average, "at long, change array<float>"), "attention").toArrow()
+    total = np.zeros(sum(v.size for v in model.params.values()), np.float32)
+    for at, change in zip(found.column("at").to_pylist(), found.column("change")):
+        total[at : at + len(change)] = change.values.to_numpy()
+    parts = np.split(total, np.cumsum([v.size for v in model.params.values()])[:-1])
+    return replace(model, params={k: v + part.reshape(v.shape) for (k, v), part in zip(model.params.items(), parts)})
+
+
+def word_counts(docs: DataFrame, path: str) -> DataFrame:
+    """``n`` for every distinct word of ``docs`` (``word`` is its code), A-Z lowered, and for every subword id (``is_id``)."""
+
+    def run(batches):
+        tokens = subwords(path)
+        ids = np.zeros(tokens.size)
+        rows = lambda is_id, word, n: pa.RecordBatch.from_arrays([pa.array(np.full(len(word), is_id)), pa.array(word), pa.array(n)], ["is_id", "word", "n"])
         for part in chunks(batches, "text", 4 << 20):
-            code, n = np.unique(split_words(part.column("text"), SPACED, lower=True).code, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n)], ["word", "n"])
+            words = split_words(part.column("text"), SPACED, lower=True)
+            code, first, n = np.unique(words.code, return_index=True, return_counts=True)
+            flat, sizes = tokens.distinct(words, code, first)
+            ids += np.bincount(flat, weights=np.repeat(n, sizes), minlength=tokens.size)
+            yield rows(False, code.view(np.int64), n)
+        yield rows(True, np.flatnonzero(ids), ids[ids > 0].astype(np.int64))
 
-    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "is_id boolean, word long, n long").groupBy("is_id", "word").agg(F.sum("n").alias("n"))
 
 
 def score_documents(docs: DataFrame, held_out: Column, path: str | None = None) -> DataFrame:
@@ -306,14 +364,19 @@ def score_documents(docs: DataFrame, held_out: Column, path: str | None = None)
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = id_and_text(docs).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
     learned = docs.where("not held_out")
-    counts = saved(word_counts(learned), "word-counts")
+    counted = saved(word_counts(learned, path), "word-counts")
+    counts = counted.where("not is_id").select("word", "n")
     ends = learned.count()
+    often = counted.where("is_id").toArrow()
+    id_counts = np.zeros(subwords(path).size)
+    id_counts[often.column("word").to_numpy()] = often.column("n").to_numpy()
+    id_counts[subwords(path).end] = ends
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, distinct = total + ends, distinct + (ends > 0)
     under = tokens + 0.5 * (distinct + 1)
     frequent = counts.where(F.col("n") * HEAD >= tokens).orderBy("word").toArrow() if tokens else counts.limit(0).toArrow()
     head, held = (frequent.column(c).to_numpy() for c in ("word", "n"))
-    model = docs.sparkSession.sparkContext.broadcast((head, np.log10((held + 0.5) / under), fit(learned, path)))
+    model = docs.sparkSession.sparkContext.broadcast((head, np.log10((held + 0.5) / under), fit(learned, path, id_counts)))
     end_score = float(np.log10((ends + 0.5) / under))
 
     def run(batches):
