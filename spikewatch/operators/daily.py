@@ -120,7 +120,7 @@ def forward_averages(daily: DataFrame) -> DataFrame:
 
 def with_target(daily: DataFrame, multiple_5: float = TARGET_MULTIPLE_5,
                 multiple_10: float = TARGET_MULTIPLE_10, position: str = "history",
-                target_col: str = "defined_target") -> DataFrame:
+                target_col: str = "defined_target", earlier: F.Column | None = None) -> DataFrame:
     """Add the spike score in [0, 1] to every row of a daily table.
 
     For a symbol's rows in date order with 0-based position ``i`` and count
@@ -131,6 +131,8 @@ def with_target(daily: DataFrame, multiple_5: float = TARGET_MULTIPLE_5,
     ``position="history"`` counts ``i`` over the symbol's whole history.
     ``position="pending"`` counts it over the rows whose target is still NULL,
     which reproduces the older daily behaviour where new targets stayed 0.
+    If ``daily`` has only the end of each history, ``earlier`` is the number
+    of a symbol's rows before it.
     """
     w = by_symbol()
     df = daily
@@ -149,6 +151,8 @@ def with_target(daily: DataFrame, multiple_5: float = TARGET_MULTIPLE_5,
     a5 = F.avg("ohlc_average").over(w.rowsBetween(1, 5))
     a10 = F.avg("ohlc_average").over(w.rowsBetween(1, 10))
     v = F.avg("dollar_volume").over(w.rowsBetween(-1, 10))
+    if earlier is not None:
+        i, n = i + earlier, n + earlier
     df = df.withColumn("_i", i).withColumn("_n", n).withColumn("_a5", a5).withColumn("_a10", a10).withColumn("_v", v)
     gate = (
         (p != 0)
@@ -204,25 +208,3 @@ def daily_defaults(rows: DataFrame, now: dt.datetime | str) -> DataFrame:
         if c not in out.columns:
             out = out.withColumn(c, v)
     return out
-
-
-def update_by_key(target: DataFrame, changes: DataFrame, keys: list[str],
-                  now: dt.datetime | str | None = None) -> DataFrame:
-    """Set the columns of ``changes`` on matching rows of ``target``.
-
-    Rows of ``target`` without a match are unchanged.  When ``now`` is given,
-    matched rows get ``modified_date = now``.  Returns the new table content;
-    the caller writes it as a new version.
-    """
-    set_cols = [c for c in changes.columns if c not in keys]
-    ch = changes.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in set_cols]).withColumn("_hit", F.lit(True))
-    joined = target.join(ch, keys, "left")
-    out = []
-    for c in target.columns:
-        if c in set_cols:
-            out.append(F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
-        elif c == "modified_date" and now is not None:
-            out.append(F.when(F.col("_hit"), F.lit(now).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return joined.select(*out)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch.models.mlp import fit_mlp_regressor, load_mlp, predict_mlp, save_mlp
@@ -93,33 +93,70 @@ def load_messages(store: TableStore, now) -> DataFrame:
 def refresh_daily(store: TableStore, now, ids: DataFrame | None = None) -> DataFrame:
     """Bring the daily table up to date with stored prices and posts, then label it.
 
-    New price days are combined with their post counts and added with the
-    table's defaults; each symbol's previously latest day is recounted so late
-    posts count; then targets are written where they are still NULL, with
-    positions counted over the full history.
+    New price days are added with their post counts and the table's defaults;
+    each symbol's previously latest day is recounted so late posts count; then
+    targets are set where they are still NULL, with positions counted over the
+    full history.  Only new and changed rows are written.
     """
-    prices = _only(store.read("prices"), ids)
-    posts = _only(store.read("posts"), ids)
     old = _only(store.read("daily"), ids)
-    refreshed = D.refresh_last_day(old, posts) if old.columns else old
-    fresh = D.uncombined_days(prices, old)
-    new_rows = D.combine_daily(prices.join(fresh, ["symbol_id", "date"], "left_semi"), posts)
-    new_rows = conform(D.daily_defaults(new_rows, now), DAILY)
-    combined = refreshed.unionByName(new_rows)
-    targets = D.define_target(combined).withColumnRenamed("defined_target", "_t")
-    labelled = combined.join(targets, ["symbol_id", "date"], "left").select(
-        *[
-            (F.coalesce(F.col("defined_target"), F.col("_t")) if c == "defined_target" else F.col(c)).alias(c)
-            for c in DAILY.fieldNames()
-        ]
-    )
-    if ids is not None:
-        untouched = store.read("daily").join(ids.select("symbol_id"), "symbol_id", "left_anti")
-        labelled = untouched.unionByName(labelled)
-    store.replace("daily", labelled)
+    new = PR.price_measures(_only(store.read("prices"), ids)).join(old.select("symbol_id", "date"), ["symbol_id", "date"], "left_anti")
+    new = conform(D.daily_defaults(new, now), DAILY)
+    rows = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    counts = D.daily_post_counts(_only(store.read("posts"), ids).where("post_time is not null")).withColumnRenamed("day", "date")
+    latest = F.max(F.when(~F.col("_new"), F.col("date"))).over(Window.partitionBy("symbol_id"))
+    counted = F.when(F.col("_new") | F.coalesce(F.col("date") == latest, F.lit(False)), F.coalesce("n", F.lit(0)))
+    rows = rows.join(counts, ["symbol_id", "date"], "left").withColumn("_posts", F.coalesce(counted, "num_posts")).drop("n")
+    labelled = D.with_target(rows, target_col="_target")
+    changed = F.col("_new") | ~F.col("_posts").eqNullSafe(F.col("num_posts")) | (F.col("defined_target").isNull() & F.col("_target").isNotNull())
+    current = {"num_posts": F.col("_posts"), "defined_target": F.coalesce("defined_target", "_target")}
+    store.upsert("daily", store.once("daily_changes", labelled.where(changed).withColumns(current).select(*DAILY.fieldNames())))
     return store.read("daily")
 
 
+def advance_daily(store: TableStore, prices: DataFrame, posts: DataFrame, now) -> DataFrame:
+    """Extend the daily table by what arrived since the last run, without reading its history.
+
+    ``prices`` are the new price days, later than all stored ones of their symbol, and ``posts`` the new
+    posts, of any age; no run may get a row that an earlier one had.  Two small tables keep what the next
+    run needs: the last rows of each symbol, as many as an open target looks back on, and the counts
+    of posts whose price day hasn't come yet.  Of the daily table, only the parts with changed rows are read.
+
+    Returns the new (``_new``) and changed rows with their values after the run.
+    """
+    key = ["symbol_id", "date"]
+    state = store.read_free("daily_tail")
+    if state is None:
+        state = store.spark.createDataFrame([], "symbol_id bigint, date date, ohlc_average double, dollar_volume double, at bigint, n bigint")
+    tail, early = state.where("at is not null").drop("n"), state.where("at is null").select(*key, "n")
+    arrived = D.daily_post_counts(posts.where("post_time is not null")).withColumnRenamed("day", "date")
+    counts = store.once("arrived_posts", arrived.unionByName(early).groupBy(*key).agg(F.sum("n").alias("n")))
+
+    # Number the rows of each symbol from its first ever one on, and label those with enough rows behind them.
+    symbol = Window.partitionBy("symbol_id")
+    days = tail.withColumn("_new", F.lit(False)).unionByName(PR.price_measures(prices).withColumn("_new", F.lit(True)), allowMissingColumns=True)
+    days = days.withColumn("_earlier", F.coalesce(F.min("at").over(symbol), F.lit(0))).withColumn("_end", F.max("at").over(symbol))
+    days = days.withColumn("at", F.col("_earlier") + F.row_number().over(D.by_symbol()) - 1)
+    days = store.once("daily_window", D.with_target(days, earlier=F.col("_earlier")).drop("_earlier"))
+
+    ends = days.groupBy("symbol_id").agg(F.max("date").alias("_newest"), F.min(F.when(F.col("_new"), F.col("date"))).alias("_first"))
+    placed = counts.join(ends, "symbol_id", "left")
+    late = placed.where("date <= _newest and (_first is null or date < _first)").select(*key, "n")
+    labelled = days.where((~F.col("_new")) & (F.col("at") > F.col("_end") - D.TARGET_TAIL) & F.col("defined_target").isNotNull())
+    changes = labelled.select(*key, F.col("defined_target").alias("_target")).join(late, key, "full")
+    stored = store.read("daily", store.parts_of(changes)).join(changes, key)
+    stored = stored.withColumns({"num_posts": F.col("num_posts") + F.coalesce("n", F.lit(0)), "defined_target": F.coalesce("defined_target", "_target")})
+    new = days.where("_new").join(counts, key, "left").withColumn("num_posts", F.coalesce("n", F.lit(0)))
+    columns = DAILY.fieldNames()
+    new = D.daily_defaults(new.select(*key, "ohlc_average", "dollar_volume", "num_posts", "defined_target"), now).select(*columns)
+    written = store.once("daily_changes", new.withColumn("_new", F.lit(True)).unionByName(stored.select(*columns).withColumn("_new", F.lit(False))))
+    store.upsert("daily", written)
+
+    kept = days.withColumn("_last", F.max("at").over(symbol)).where(F.col("at") >= F.col("_last") - D.TARGET_TAIL)
+    waiting = placed.where("_newest is null or date > _newest").select(*key, "n")
+    store.replace_free("daily_tail", kept.select(*key, "ohlc_average", "dollar_volume", "at").unionByName(waiting, allowMissingColumns=True))
+    return written
+
+
 def daily_refresh(store: TableStore, as_of="2021-07-01", now="2021-07-01 00:00:00", section: str = "all") -> DataFrame:
     """The daily run for one shard: renames, posts, prices, daily rows and targets."""
     ids = SY.symbol_shard(store.read("symbols"), section).select("symbol_id") if section != "all" else None
@@ -139,8 +176,8 @@ def score_daily(store: TableStore, scorer, now, column: str = "final_prediction"
     measured = D.combine_daily(store.read("prices"), store.read("posts")).join(
         daily.select("symbol_id", "date", column), ["symbol_id", "date"]
     )
-    scores = SC.score_rows(measured, scorer, "append", column, num_days)
-    store.replace("daily", SC.write_predictions(daily, scores, column, now))
+    scores = SC.score_rows(measured, scorer, "append", column, num_days).where("prediction is not null")
+    store.update("daily", store.once("daily_scores", scores.withColumnRenamed("prediction", column)), now)
 
 
 def register_requested(store: TableStore, now) -> DataFrame:

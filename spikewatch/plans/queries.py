@@ -577,12 +577,17 @@ def append_ranking_history(spark, d):
 
 # ---- streams ---------------------------------------------------------------
 
+def _stream_source(d: str, name: str) -> str:
+    """A pattern that only ``<name>.parquet`` matches: a stream reads a folder or a pattern, but not the path of one file."""
+    return f"{d}/{name}.parque[t]"
+
+
 def stream_post_counts(spark, d):
     """Run the streaming post count over the stored posts until caught up, and read its result."""
     from spikewatch.streaming import jobs as ST
 
     base = run_dir(spark, "stream_post_counts")
-    q = ST.stream_post_counts(spark, f"{d}/posts.parquet", f"{base}/out", f"{base}/checkpoint")
+    q = ST.stream_post_counts(spark, _stream_source(d, "posts"), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return ST.read_post_counts(spark, f"{base}/out")
 
@@ -593,7 +598,7 @@ def stream_messages(spark, d):
 
     base = run_dir(spark, "stream_messages")
     q = ST.stream_messages(
-        spark, f"{d}/landed_pages.parquet", _t(spark, d, "messages"), _t(spark, d, "lexicon"), f"{base}/out", f"{base}/checkpoint",
+        spark, _stream_source(d, "landed_pages"), _t(spark, d, "messages"), _t(spark, d, "lexicon"), f"{base}/out", f"{base}/checkpoint",
     )
     q.awaitTermination()
     return ST.read_stream_messages(spark, f"{base}/out").select(
