@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch.models.mlp import fit_mlp_regressor, load_mlp, predict_mlp, save_mlp
+from spikewatch.operators import audit as A
 from spikewatch.operators import daily as D
 from spikewatch.operators import features as FE
 from spikewatch.operators import messages as M
@@ -291,3 +292,10 @@ def daily_signals(store: TableStore, scorer, as_of: dt.date | str, threshold: fl
     store.write_side("top_signals", SG.top_signals(scores, symbols, k))
     store.write_side("digest", SG.signal_digest(buys, min_signals))
     return buys
+
+
+def audit_tables(store: TableStore) -> DataFrame:
+    """Write the faulty rows of each stored table to a side table, and count them by rule."""
+    symbols = store.read("symbols")
+    names = sorted({table for table, _, _ in A.RULES})
+    return A.audit_counts(store.spark, {n: store.once(f"faulty_{n}", A.faulty_rows(n, store.read(n), symbols)) for n in names})

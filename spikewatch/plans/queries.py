@@ -575,6 +575,35 @@ def append_ranking_history(spark, d):
     return jobs.append_ranking_history(_store(spark, d, "append_ranking_history"))
 
 
+# ---- gaps, deleted posts, posters, faults ------------------------------------
+
+def number_gaps(spark, d):
+    """Ranges of post numbers and of message ids that are still to be fetched."""
+    heads = PG.board_head(_t(spark, d, "landed_pages")).select("symbol_id", F.col("num_posts").alias("top"))
+    posts = PO.number_gaps(heads, _t(spark, d, "posts").select("symbol_id", F.col("post_number").alias("number")))
+    site = F.lit(0).cast("bigint").alias("symbol_id")
+    top = M.max_message_id(_t(spark, d, "app_parameters")).select(site, F.col("max_post_number").alias("top"))
+    messages = PO.number_gaps(top, _t(spark, d, "messages").select(site, F.col("message_id").alias("number")))
+    return posts.select(F.lit("post").alias("kind"), "*").unionAll(
+        messages.select(F.lit("message"), F.lit(None).cast("bigint"), "first_number", "last_number")
+    )
+
+
+def deleted_post_counts(spark, d):
+    """Posts per price day, deleted ones included, each dated by the post before it."""
+    return PO.with_deleted_posts(daily_table(spark, d), _t(spark, d, "posts"))
+
+
+def poster_record(spark, d):
+    """How often a price spike followed each user's posts."""
+    return PO.poster_record(_t(spark, d, "posts"), labelled_daily(spark, d))
+
+
+def audit_tables(spark, d):
+    """Rows of the stored tables that break each declared limit or key."""
+    return jobs.audit_tables(_store(spark, d, "audit_tables"))
+
+
 # ---- streams ---------------------------------------------------------------
 
 def _stream_source(d: str, name: str) -> str:
