@@ -48,6 +48,11 @@ def clean_text(c: Column | str, keep_tabs: bool = False, lower: bool = False) ->
     return F.lower(out) if lower else out
 
 
+def strip(c: Column | str) -> Column:
+    """Remove leading and trailing white space of any kind, as Python's ``str.strip()``."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def parse_post_number(c: Column | str) -> Column:
     """Read a post-number cell such as ``"#1 234 new"`` as 1234.
 
@@ -65,7 +70,7 @@ def parse_timestamp(c: Column | str, formats: Sequence[str] = (PAGE_TIME_FORMAT,
     The text is read as UTC and counted from the epoch without a zone, so the
     session's time zone has no part in the result.
     """
-    text = F.concat(F.trim(_col(c)), F.lit(" +0000"))
+    text = F.concat(strip(c), F.lit(" +0000"))
     parsed = [F.try_to_timestamp(text, F.lit(f"{f} Z")) for f in formats]
     seconds = F.unix_seconds(parsed[0] if len(parsed) == 1 else F.coalesce(*parsed))
     zero = F.lit(0)

@@ -158,6 +158,23 @@ def advance_daily(store: TableStore, prices: DataFrame, posts: DataFrame, now) -
     return written
 
 
+def build_daily(store: TableStore, now) -> None:
+    """Fill an empty daily table from the stored prices and posts, without targets."""
+    store.append("daily", D.daily_defaults(D.combine_daily(store.read("prices"), store.read("posts")), now))
+
+
+def label_daily(store: TableStore, now) -> None:
+    """Write the targets that are still open, and can be told by now, into the daily table by key."""
+    targets = D.define_target(store.read("daily")).where("defined_target is not null")
+    store.update("daily", store.once("targets", targets), now)
+
+
+def flag_daily(store: TableStore, members: DataFrame, now, symbol_id: int | None = None) -> None:
+    """Clear the split flags of one symbol or of all, set them on the listed rows, and write the rows this touches by key."""
+    flagged = SP.set_split_flags(store.read("daily"), members, SP.SPLIT_FLAGS, symbol_id, now)
+    store.upsert("daily", store.once("split_flags", flagged.where(F.col("modified_date") == F.lit(now).cast("timestamp_ntz"))))
+
+
 def daily_refresh(store: TableStore, as_of="2021-07-01", now="2021-07-01 00:00:00", section: str = "all") -> DataFrame:
     """The daily run for one shard: renames, posts, prices, daily rows and targets."""
     ids = SY.symbol_shard(store.read("symbols"), section).select("symbol_id") if section != "all" else None
@@ -244,7 +261,7 @@ def train_model(store: TableStore, seed: int = 0, num_days: int = 60, buffer: in
         F.coalesce("model_development_train", F.lit(False)).alias("model_development_train"),
         F.coalesce("model_development_test", F.lit(False)).alias("model_development_test"),
     )
-    store.replace("daily", SP.set_split_flags(daily, flags, SP.SPLIT_FLAGS))
+    flag_daily(store, flags, now)
     daily = store.read("daily")
     feats = FE.feature_vectors(daily, num_days)
     for flag in ("model_development_train", "model_development_test"):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,7 +219,11 @@ def forward_averages(spark, d):
 
 
 def define_target(spark, d):
-    return labelled_daily(spark, d).select("symbol_id", "date", "defined_target")
+    """Build the daily table, write the targets into it by key, and read them back."""
+    store = _store(spark, d, "define_target")
+    jobs.build_daily(store, NOW)
+    jobs.label_daily(store, NOW)
+    return store.read("daily").select("symbol_id", "date", "defined_target")
 
 
 def daily_refresh(spark, d):
@@ -412,6 +417,44 @@ def fit_final_classifier(spark, d):
     return both.select("symbol_id", "date", "split", "label", "probability", (F.col("probability") > 0.2).alias("predicted"))
 
 
+# Every classifier with its settings, and how many of the newest prices it sees (all measures if None).
+CLASSIFIERS = {
+    "fit_logistic": (lambda train: C.fit_logistic(train, 100.0), None),
+    "fit_tree": (lambda train: C.fit_tree(train, 20, 3), None),
+    "fit_forest": (lambda train: C.fit_forest(train, 10, SEED), None),
+    "fit_boosted": (lambda train: C.fit_boosted(train, 0.3, 3, 100, SEED), None),
+    "fit_svc": (lambda train: C.fit_svc(train, 1.0), None),
+    "fit_final_classifier": (C.fit_final_classifier, None),
+    "fit_mlp_classifier": (lambda train: C.fit_mlp_classifier(train, (12, 22), 20, SEED), 22),
+}
+
+
+def persist_classifiers(spark, d):
+    """Fit and save every classifier, load each from its saved copy alone, and score the test rows with both.
+
+    Fails if any two scores differ.
+    """
+    store = _store(spark, d, "persist_classifiers")
+    rows = SP.label_rows(model_rows(spark, d), 0.0).select("symbol_id", "date", "label", "features", "model_development_train", "model_development_test")
+    rows = store.once("rows", rows)
+
+    def both_scores(name: str) -> DataFrame:
+        fit, width = CLASSIFIERS[name]
+        seen = rows if width is None else rows.withColumn("features", F.slice("features", 60 - width + 1, width))
+        model = C.complete(fit(seen.where("model_development_train")))
+        C.save_classifier(store, name, model)
+        scored = C.score(model, seen.where("model_development_test"))
+        scored = C.score(C.load_classifier(store, name), scored, "reloaded_score")
+        label = F.col("label").cast("bigint").alias("label")
+        return store.once("scores", scored.select(F.lit(name).alias("model"), "symbol_id", "date", label, "score", "reloaded_score"))
+
+    with ThreadPoolExecutor(4) as pool:
+        scores = reduce(DataFrame.unionAll, pool.map(both_scores, CLASSIFIERS))
+    if not scores.where("not score <=> reloaded_score").isEmpty():
+        raise RuntimeError("a reloaded classifier gives other scores than the fitted one")
+    return scores
+
+
 def fit_mlp_classifier(spark, d, width: int = 22):
     rows = SP.label_rows(model_rows(spark, d), 0.0)
     rows = rows.withColumn("features", F.slice("features", 60 - width + 1, width)).persist()

@@ -19,6 +19,7 @@ from spikewatch.functions.text import (
     parse_post_number,
     parse_timestamp,
     parse_whole,
+    strip,
 )
 
 # Element ids of the site's pages.
@@ -53,11 +54,6 @@ def _element_text(html: Column, element_id: str) -> Column:
     return html_text(inner)
 
 
-def _strip(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind, as Python's ``str.strip()``."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-
-
 def _table_rows(html: Column, table_id: str) -> Column:
     """The ``<tr>`` contents of the table with ``table_id``, in page order."""
     table = F.regexp_extract(html, rf'(?s)<table\b[^>]*\bid="{table_id}"[^>]*>(.*?)</table>', 1)
@@ -247,7 +243,7 @@ def failed_boards(pages: DataFrame) -> DataFrame:
     The text is that of the day's latest such page; of pages fetched at the same time, the smallest text.
     """
     failed = pages.where((F.col("kind") == "board") & ~has_table(F.col("html"))).select(
-        "symbol_id", "requested", F.to_date("fetched_at").alias("date"), "fetched_at", _strip(html_text(F.col("html"))).alias("text")
+        "symbol_id", "requested", F.to_date("fetched_at").alias("date"), "fetched_at", strip(html_text(F.col("html"))).alias("text")
     )
     key = ["symbol_id", "requested", "date"]
     per_fetch = failed.groupBy(*key, "fetched_at").agg(F.min("text").alias("text"))
@@ -279,8 +275,8 @@ def _status_columns(html: Column) -> list[Column]:
     deleted = _has_element(html, DELETED_POST_ID)
     return [
         F.when(missing | deleted, F.lit("Error")).otherwise(F.lit("Active")).alias("status"),
-        F.when(missing, _strip(_element_text(html, MISSING_POST_ID)))
-        .when(deleted, _strip(_element_text(html, DELETED_POST_ID)))
+        F.when(missing, strip(_element_text(html, MISSING_POST_ID)))
+        .when(deleted, strip(_element_text(html, DELETED_POST_ID)))
         .alias("error_message"),
     ]
 
@@ -303,7 +299,7 @@ def extract_messages(pages: DataFrame, with_status: bool = False) -> DataFrame:
     return pages.where(F.col("kind") == "message").select(
         F.col("requested").alias("message_id"),
         "fetched_at",
-        F.when(has_body, _strip(html_text(_element_body(html, MESSAGE_BODY_ID)))).alias("body"),
+        F.when(has_body, strip(html_text(_element_body(html, MESSAGE_BODY_ID)))).alias("body"),
         F.when(post_tag == "", F.lit(None).cast("bigint"))
         .when(~post_tag.rlike(r'\bvalue="'), F.lit(0).cast("bigint"))
         .otherwise(parse_whole(_attr(post_tag, "value")))

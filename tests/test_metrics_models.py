@@ -5,13 +5,16 @@ import itertools
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from spikewatch.models import classifiers as C
 from spikewatch.models.linear import LinearModel, fit_linear
 from spikewatch.models.mlp import fit_mlp_regressor, load_mlp, predict_mlp, save_mlp
 from spikewatch.operators import metrics as ME
 from spikewatch.operators.messages import score_sentiment
 from spikewatch.operators.signals import apply_threshold, signal_digest, top_signals
+from spikewatch.sources.tables import TableStore
 
 
 def test_roc_auc_brute_force(spark):
@@ -117,3 +120,18 @@ def test_mlp_regressor_learns_and_round_trips(spark):
     save_mlp(spark, model, path)
     again = predict_mlp(load_mlp(spark, path), df).select("idx", "prediction").toPandas().sort_values("idx").reset_index(drop=True)
     assert np.allclose(again["prediction"], pred["prediction"])
+
+
+def test_saved_classifiers_score_as_before(spark, tmp_path):
+    """Made-up rows; saving again replaces the model, and only a complete one is ever loaded."""
+    store = TableStore(spark, str(tmp_path), str(tmp_path / "out"))
+    draw = np.random.default_rng(4).normal(size=(80, 3)).tolist()
+    rows = spark.createDataFrame([(x, int(x[0] > 0.2), i) for i, x in enumerate(draw)], "features array<double>, label int, n int")
+    models = [C.complete(C.fit_tree(rows, 3)), C.fit_svc(rows, components=8), C.complete(C.fit_logistic(rows))]
+    for model in models:
+        C.save_classifier(store, "ours", model)
+        scored = C.score(C.load_classifier(store, "ours"), C.score(model, rows), "again").collect()
+        assert len(scored) == 80 and all(r["score"] == r["again"] for r in scored)
+        assert np.corrcoef([r["score"] for r in scored], [r["label"] for r in scored])[0, 1] > 0.3
+    with pytest.raises(ValueError):
+        C.load_classifier(store, "theirs")

@@ -36,6 +36,7 @@ def test_parse_post_number(spark):
 def test_parse_timestamp_and_date(spark):
     assert one(spark, parse_timestamp("s"), " 5/14/2019 9:19:16 PM ") == dt.datetime(2019, 5, 14, 21, 19, 16)
     assert one(spark, parse_timestamp("s"), "12/1/2020 12:18:21 PM") == dt.datetime(2020, 12, 1, 12, 18, 21)
+    assert one(spark, parse_timestamp("s"), "\r\n\t5/14/2019 9:19:16 PM\u00a0\n") == dt.datetime(2019, 5, 14, 21, 19, 16)
     assert one(spark, parse_timestamp("s"), "not a date") is None
     assert one(spark, parse_date("s"), "2018-01-04") == dt.date(2018, 1, 4)
     assert one(spark, parse_date("s"), "1/4/2018") == dt.date(2018, 1, 4)
