@@ -495,6 +495,43 @@ def parameter_sweep(spark, d, values=(2, 5, 10, 20), threshold: float = 0.2):
     return out
 
 
+# Half-years that are tested, each with a model of what was known before.
+FOLDS = ("2019-07-01", "2020-01-01", "2020-07-01", "2021-01-01")
+
+
+def validate_over_time(spark, d, model: str = "fit_tree", setting: str = "max_depth", values=(2, 5, 10, 20), threshold: float = 0.2):
+    """Scores of one classifier under several values of a setting, on later half-years than it was trained on."""
+    store = _store(spark, d, "validate_over_time")
+    daily = store.once("daily", labelled_daily(spark, d))
+    usable = FE.trim_warmup(daily).select("symbol_id", "date")
+    rows = SP.label_rows(FE.feature_vectors(daily).join(usable, ["symbol_id", "date"], "left_semi"), 0.0)
+    folds = SP.time_folds(daily, store.once("rows", rows.select("symbol_id", "date", "features", "label")), FOLDS)
+
+    def scored(value, start: str) -> DataFrame:
+        train, test = folds[start]
+        sides = train.select(F.lit("train").alias("split"), "*").unionAll(test.select(F.lit("test"), "*"))
+        if train.select("label").distinct().count() == 2:
+            sides = C.score(C.complete(getattr(C, model)(train, **{setting: value})), sides)
+        else:
+            sides = sides.withColumn("score", F.lit(None).cast("double"))
+        named = (F.lit(f"{setting}={value}").alias("param_value"), F.to_date(F.lit(start)).alias("fold_start"))
+        return store.once("scores", sides.select(*named, "split", "label", "score"))
+
+    fits = {f"{v} {start}": (lambda v=v, start=start: scored(v, start)) for v in values for start in FOLDS}
+    scores = reduce(DataFrame.unionAll, fit_concurrently(fits).values())
+    fold = ["param_value", "fold_start"]
+    by = [*fold, "split"]
+    judged = scores.groupBy(*by).agg(F.count("*").alias("n"), F.count("score").alias("scored")).join(ME.roc_auc(scores, by), by).join(
+        ME.precision_recall(scores, threshold, by), by
+    )
+    side = lambda split, value: F.max(F.when(F.col("split") == split, value))
+    out = [F.coalesce(side(s, F.col("n")), F.lit(0)).alias(f"n_{s}") for s in ("train", "test")]
+    out += [side(s, F.when(F.col("scored") > 0, F.col(c))).alias(f"{s}_{c}") for c in ("auc", "recall", "precision") for s in ("train", "test")]
+    every = spark.createDataFrame([(f"{setting}={v}", s) for v in values for s in FOLDS], "param_value string, fold_start string")
+    every = every.withColumn("fold_start", F.to_date("fold_start"))
+    return every.join(judged.groupBy(*fold).agg(*out), fold, "left").fillna(0, ["n_train", "n_test"]).select(F.lit(model).alias("model"), "*")
+
+
 def _six_scores(scored: DataFrame, model: str, value: str, threshold: float) -> DataFrame:
     auc = ME.roc_auc(scored)
     pr = ME.precision_recall(scored, threshold)

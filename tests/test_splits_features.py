@@ -145,3 +145,18 @@ def test_training_table_columns(spark):
     assert wide.columns[-3:] == ["num_posts_minus_1_days", "idx", "target"]
     back = FE.features_and_label(wide).first()
     assert len(back["features"]) == 15
+
+
+def test_time_folds_share_no_day(spark):
+    """Two boards with gaps of their own; windows of 5 rows and targets that look 3 rows ahead."""
+    days = {s: [dt.date(2020, 1, 1) + dt.timedelta(days=k) for k in range(0, 400, step)] for s, step in ((1, 1), (2, 3))}
+    daily = spark.createDataFrame([(s, d) for s, own in days.items() for d in own], "symbol_id bigint, date date")
+    usable = daily.where("day(date) <> 5")
+    folds = SP.time_folds(daily, usable, ["2020-07-01", "2021-01-01", "2030-01-01"], 6, 5, 3)
+    for start, end in (("2020-07-01", "2021-01-01"), ("2021-01-01", "2021-07-01")):
+        train, test = ({(r["symbol_id"], r["date"]) for r in side.collect()} for side in folds[start])
+        want = {(s, d) for s, own in days.items() for d in own if start <= str(d) < end and d.day != 5}
+        first = min(days[s][days[s].index(d) - 4] for s, d in want)
+        assert test == want
+        assert train == {(s, d) for s, own in days.items() for k, d in enumerate(own) if d.day != 5 and k + 3 < len(own) and own[k + 3] < first}
+    assert [side.count() for side in folds["2030-01-01"]] == [0, 0]
