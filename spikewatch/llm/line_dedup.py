@@ -63,16 +63,19 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     windows = line_windows(docs, window)
     place = F.struct("doc_id", "line")
     firsts = windows.groupBy("code").agg(F.min(place).alias("stays"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(firsts, "code").where(place > F.col("stays")).groupBy("doc_id").agg(F.collect_set("line").alias("_later"))
+    later = windows.join(firsts, "code").where(place > F.col("stays"))
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    marked = docs.select(*columns).join(later.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
-    schema = marked.drop("_later").withColumns({"n_lines": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
+    # Longer than any name in the table, so that its columns may have any names.
+    free = "_" * (1 + max(map(len, columns)))
+    later = later.groupBy(F.col("doc_id").alias(f"{free}doc")).agg(F.collect_set("line").alias(f"{free}later"))
+    marked = docs.select(*(F.col(f"`{c}`") for c in columns)).join(later, F.col("doc_id") == F.col(f"{free}doc"), "left").drop(f"{free}doc")
+    schema = marked.drop(f"{free}later").withColumns({"n_lines": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
 
     def run(batches):
         for part in chunks(batches, "text"):
             lines = _lines(part.column("text"))
             gone = np.zeros(len(lines.start) + window, dtype=np.int64)
-            later = part.column("_later")
+            later = part.column(f"{free}later")
             rows = np.flatnonzero(np.asarray(later.is_valid()))
             for row in rows:
                 at = lines.first[row] + later[int(row)].values.to_numpy(zero_copy_only=False)
