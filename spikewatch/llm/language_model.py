@@ -3,8 +3,9 @@
 The attention model learns from the subword ids of all training documents.  It starts from the
 ids' frequencies in all of them and a first fit to a small sample; then each partition goes on
 training with its own texts, and the partitions' parameters are averaged, each row by how
-often it was used.  It predicts the next id by a hierarchical softmax: ids are the leaves of Huffman's tree, and every fork on the
-way to one is decided from the ids before it, so an id costs about ten decisions.  Long texts are
+often it was used.  It predicts the next id in two steps, both from the ids before it.  Ids are the leaves of Huffman's
+tree.  Its top is one softmax over ``CLASSES`` branches, the commonest of which are single ids; below them every
+fork on the way to an id is a yes-or-no decision.  Long texts are
 read in overlapping windows of ``WINDOW`` ids; each id is scored once, in the window that
 shows it at least ``CONTEXT`` ids before it.
 
@@ -34,6 +35,8 @@ from spikewatch.llm.words import SPACED, Words, chunks, split_words
 
 WINDOW, CONTEXT = 32, 8
 INPUTS, WIDTH = 512, 16
+#: Branches of the tree of ids that are told apart at once.
+CLASSES = 64
 HEAD = 500_000
 #: Training documents, chosen by hash, and characters of each, that the attention model's first fit learns from.
 SAMPLE, PIECE = 2_000, 2_000
@@ -66,7 +69,7 @@ class Subwords:
 
     def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in order, and the first id of each word with the number of ids at the end."""
-        code, first, number = np.unique(words.code, return_index=True, return_inverse=True)
+        code, first, number = distinct_codes(words)
         flat, sizes = self.distinct(words, code, first)
         each = sizes[number]
         bounds = np.concatenate([[0], np.cumsum(each)])
@@ -86,6 +89,14 @@ class Subwords:
         return np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum())), sizes
 
 
+def distinct_codes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words' codes in order of appearance, the first place of each, and the number in this order of every word."""
+    found = pa.array(words.code).dictionary_encode()
+    number = found.indices.to_numpy()
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(number), prepend=-1))
+    return found.dictionary.to_numpy(), first, number
+
+
 _LOADED: dict[str, Subwords] = {}
 
 
@@ -97,76 +108,108 @@ def subwords(path: str) -> Subwords:
 
 @dataclass
 class Attention:
-    """One causal attention head that leads to an id by yes-or-no decisions, each taken from the context."""
+    """One causal attention head that leads to an id by a choice of branch and yes-or-no decisions, each taken from the context."""
 
     inputs: np.ndarray  #: input class of each id
-    nodes: np.ndarray  #: decisions on the way to each id, one id after the other
+    branch: np.ndarray  #: branch of the tree that each id is on
+    nodes: np.ndarray  #: decisions on the way from there to each id, one id after the other
     sides: np.ndarray  #: 1 or -1, the answer to each of them that leads to the id
     ends: np.ndarray  #: end of each id's decisions
     params: dict[str, np.ndarray]
 
-    def forward(self, x: np.ndarray, skip: int = 0):
+    def forward(self, x: np.ndarray, skip: int = 0) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """What the model holds after each place from ``skip`` on, for windows of input classes; also what training needs.
 
-        Scores stand with the earlier places first, as sums and maxima over a long last axis are slow.
+        An input's query, key and value are sums of one part for its class and one for its place, so they are looked up.
+        The last column of the values is 1, so that it adds up the scores.
         """
         p = self.params
-        e = p["embed"].take(x, axis=0) + p["place"]
-        q, k, v = _times(e[:, skip:], p["query"]), _times(e, p["key"]), _times(e, p["value"])
-        scores = k @ q.transpose(0, 2, 1)
-        scores += _MASK[:, skip:]
-        scores -= scores.max(axis=1, keepdims=True)
+        table, place = (np.hstack([m, m @ p["mix"], np.full((len(m), 1), one, np.float32)]) for m, one in ((p["embed"], 1), (p["place"], 0)))
+        parts = table.take(x, axis=0)
+        parts += place
+        e, q, k, v = _split(parts)
+        scores = q[:, skip:] @ k.transpose(0, 2, 1)
+        np.minimum(scores, 80, out=scores)
         np.exp(scores, out=scores)
-        scores /= scores.sum(axis=1, keepdims=True)
-        scores = scores.transpose(0, 2, 1)
-        h = e[:, skip:] + scores @ v
-        return h, (e, q, k, v, scores)
-
-    def decisions(self, h: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The decisions that lead to each target id, the first one of each target, the right answers and their odds (logarithm)."""
-        start, end = self.ends[target - 1] * (target > 0), self.ends[target]
-        first = np.concatenate([[0], np.cumsum(end - start)])
-        row = np.repeat(np.arange(len(target)), end - start)
-        at = np.arange(first[-1]) + (start - first[:-1])[row]
-        node = self.nodes[at]
+        scores *= _SEEN[skip:]
+        held = scores @ v
+        total = held[..., WIDTH:] + np.float32(1e-30)
+        return e[:, skip:] + held[..., :WIDTH] / total, (parts, scores, total)
+
+    def branches(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What the context adds to each branch's chance, for each row of ``h``; the branches' own shares; the sum of the products."""
+        branch, share = self.params["branch"], np.exp(self.params["share"])
+        weight = h @ branch.T
+        if len(h) and np.abs(h).max() * np.abs(branch).sum(axis=1).max() > 60:
+            np.clip(weight, -60, 60, out=weight)
+        np.exp(weight, out=weight)
+        return weight, share, weight @ share
+
+    def decisions(self, h: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The decisions that lead to the target ids: node, row of ``h``, right answer and its odds (logarithm).
+
+        The last array has the first decision of each row that needs any.
+        """
+        end = self.ends[target]
+        size = end - np.where(target > 0, self.ends[target - 1], 0)
+        row = np.repeat(np.arange(len(target)), size)
+        after = np.cumsum(size)
+        at = np.arange(len(row)) + (end - after)[row]
+        node, right = self.nodes[at], self.sides[at]
         odds = np.einsum("ij,ij->i", h.take(row, axis=0), self.params["node"].take(node, axis=0)) + self.params["lean"][node]
-        return node, first, self.sides[at], odds * self.sides[at]
+        return node, row, right, odds * right, (after - size)[size > 0]
 
     def log_chance(self, h: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural logarithm of each target id's probability, for one row of ``h`` each."""
-        if not len(target):
-            return np.zeros(0)
-        _, first, _, odds = self.decisions(h, target)
-        return -np.add.reduceat(np.log(1 + np.exp(np.minimum(-odds, 80))), first[:-1])
+        weight, share, total = self.branches(h)
+        branch = self.branch[target]
+        chance = np.log(weight[np.arange(len(h)), branch] * share[branch] / total)
+        _, row, _, odds, first = self.decisions(h, target)
+        if len(row):
+            chance[row[first]] -= np.add.reduceat(np.log(1 + np.exp(np.minimum(-odds, 80))), first)
+        return chance
 
 
-def decision_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Huffman's tree over ids: ``nodes``, ``sides`` and ``ends`` as in ``Attention``, and each decision's odds by frequency alone."""
+def decision_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Huffman's tree over ids, cut into at most ``CLASSES`` branches at its top.
+
+    Returns ``branch``, ``nodes``, ``sides`` and ``ends`` as in ``Attention``, and by frequency alone the logarithms of
+    each branch's chance and of each decision's odds.
+    """
     size = len(counts)
     heap = [(n, i) for i, n in enumerate(counts.tolist())]
     heapq.heapify(heap)
     parent, side, lean = np.zeros(2 * size - 1, np.int64), np.full(2 * size - 1, -1, np.int8), np.zeros(size - 1, np.float32)
+    weight = np.append(counts, np.zeros(size - 1))
     for new in range(size, 2 * size - 1):
         (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
         parent[left] = parent[right] = new
-        side[right], lean[new - size] = 1, np.log(b / a)
+        side[right], lean[new - size], weight[new] = 1, np.log(b / a), a + b
         heapq.heappush(heap, (a + b, new))
-    found, row, at = [], np.arange(size), np.arange(size)
+    # Forks are made from the rarest to the commonest, so the last ones are the top of the tree.
+    top = 2 * size - 1 - min(CLASSES - 1, size - 1)
+    found, row, at, branch = [], np.arange(size), np.arange(size), np.zeros(size, np.int64)
     while len(row):
-        found.append((row, parent[at] - size, side[at]))
         up = parent[at]
-        row, at = row[up < 2 * size - 2], up[up < 2 * size - 2]
+        there = up >= top
+        branch[row[there]] = at[there]
+        row, at, up = row[~there], at[~there], up[~there]
+        found.append((row, up - size, side[at]))
+        at = up
     row, nodes, sides = (np.concatenate(x) for x in zip(*found))
     order = np.argsort(row, kind="stable")
-    return nodes[order].astype(np.int32), sides[order], np.cumsum(np.bincount(row, minlength=size)), lean
+    heads, branch = np.unique(branch, return_inverse=True)
+    share = np.log(weight[heads] / weight[heads].sum()).astype(np.float32)
+    return branch, nodes[order].astype(np.int32), sides[order], np.cumsum(np.bincount(row, minlength=size)), share, lean[: top - size]
 
 
-_MASK = np.where(np.tri(WINDOW, dtype=bool).T, 0, -1e9).astype(np.float32)
+#: 1 where a place (first) sees another (second), itself included.
+_SEEN = np.tri(WINDOW, dtype=np.float32)
 
 
-def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a @ b`` for a matrix ``b``, as one product rather than one for each window."""
-    return (a.reshape(-1, a.shape[-1]) @ b).reshape(*a.shape[:-1], b.shape[1])
+def _split(parts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Embedding, query, key and value, which stand side by side; the value has one more column."""
+    return parts[..., :WIDTH], parts[..., WIDTH : 2 * WIDTH], parts[..., 2 * WIDTH : 3 * WIDTH], parts[..., 3 * WIDTH :]
 
 
 def windows(ids: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -195,20 +238,17 @@ def untrained(counts: np.ndarray, seed: int = 1) -> Attention:
     inputs, own = np.zeros(size, np.int64), min(INPUTS * 3 // 4, size)
     inputs[order[:own]] = np.arange(own)
     inputs[order[own:]] = own + np.arange(size - own) % (INPUTS - own)
-    nodes, sides, ends, lean = decision_tree(counts + 0.1)
+    branch, nodes, sides, ends, share, lean = decision_tree(counts + 0.1)
     shape = lambda *s: random.normal(0, 0.2, s).astype(np.float32)
-    return Attention(inputs, nodes, sides, ends, {
-        "embed": shape(INPUTS, WIDTH), "place": shape(WINDOW, WIDTH), "query": shape(WIDTH, WIDTH), "key": shape(WIDTH, WIDTH),
-        "value": shape(WIDTH, WIDTH), "node": np.zeros((size - 1, WIDTH), np.float32), "lean": lean,
+    return Attention(inputs, branch, nodes, sides, ends, {
+        "embed": shape(INPUTS, WIDTH), "place": shape(WINDOW, WIDTH), "mix": shape(WIDTH, 3 * WIDTH),
+        "branch": np.zeros((len(share), WIDTH), np.float32), "share": share, "node": np.zeros((len(lean), WIDTH), np.float32), "lean": lean,
     })
 
 
-def _groups(index: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order that sorts ``index`` (below ``size``), the first place of each distinct value in it, and these values."""
-    order = np.argsort(index.astype(np.min_scalar_type(size)), kind="stable")
-    index = index[order]
-    start = np.flatnonzero(np.diff(index, prepend=-1))
-    return order, start, index[start]
+def _sums(rows: np.ndarray, index: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the ``rows`` that share an ``index`` below ``size``; by columns, which NumPy adds up much faster than rows."""
+    return np.stack([np.bincount(index, column, size) for column in rows.T], axis=1).astype(np.float32)
 
 
 class Learner:
@@ -224,31 +264,46 @@ class Learner:
         """One step on windows of ids ``x`` and the ids to predict ``y``."""
         model, params = self.model, self.model.params
         seen, real = model.inputs[x], y >= 0
-        h, (e, q, k, v, a) = model.forward(seen, CONTEXT)
-        known = h[real]
-        node, first, right, odds = model.decisions(known, y[real])
-        error = (-right / (1 + np.exp(np.minimum(odds, 80)))).astype(np.float32)
+        h, (parts, a, sums) = model.forward(seen, CONTEXT)
+        e, q, k, v = _split(parts)
+        known, target = h[real], y[real]
+        miss, share, total = model.branches(known)
+        # miss * share / total is each branch's chance, less 1 for the right one.
+        branch = model.branch[target]
+        miss[np.arange(len(known)), branch] -= total / share[branch]
+        pull = miss @ (share[:, None] * params["branch"]) / total[:, None]
+        both = share[:, None] * (miss.T @ (np.column_stack([known, np.ones(len(known), np.float32)]) / total[:, None])) / len(known)
+        g = {"branch": both[:, :-1], "share": both[:, -1]}
+        node, row, right, odds, _ = model.decisions(known, target)
+        if len(row):
+            error = (-right / (1 + np.exp(np.minimum(odds, 80)))).astype(np.float32)
+            pull += _sums(params["node"].take(node, axis=0) * error[:, None], row, len(known))
+            visits = np.bincount(node, minlength=len(params["node"]))
+            nodes = np.flatnonzero(visits)
+            number = np.zeros(len(visits), np.int64)
+            number[nodes] = np.arange(len(nodes))
+            number, visits = number[node], visits[nodes]
+            slopes = {"node": _sums(known.take(row, axis=0) * error[:, None], number, len(nodes)), "lean": np.bincount(number, error)}
+            for name, slope in slopes.items():
+                self.square[name][nodes] += slope**2
+                params[name][nodes] -= 5 * rate * slope / np.sqrt(1 + self.square[name][nodes])
+                self.used[name][nodes] += visits
         dh = np.zeros_like(h)
-        dh[real] = np.add.reduceat(params["node"].take(node, axis=0) * error[:, None], first[:-1]) / len(known)
-        order, start, nodes = _groups(node, len(params["node"]))
-        error, token = error[order], np.repeat(np.arange(len(known)), np.diff(first))[order]
-        slopes = {"node": np.add.reduceat(known.take(token, axis=0) * error[:, None], start), "lean": np.add.reduceat(error, start)}
-        visits = np.diff(np.append(start, len(order)))
-        da = dh @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(axis=-1, keepdims=True))
-        dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
-        de = _times(dk, params["key"].T) + _times(dv, params["value"].T)
-        de[:, CONTEXT:] += dh + _times(dq, params["query"].T)
-        flat = lambda m: m.reshape(-1, WIDTH)
-        g = {"query": flat(e[:, CONTEXT:]).T @ flat(dq), "key": flat(e).T @ flat(dk), "value": flat(e).T @ flat(dv), "place": de.sum(axis=0)}
-        order, start, classes = _groups(seen.ravel(), INPUTS)
-        g["embed"] = np.zeros_like(params["embed"])
-        g["embed"][classes] = np.add.reduceat(flat(de)[order], start)
+        dh[real] = pull / len(known)
+        slope = np.zeros((*seen.shape, 4 * WIDTH), np.float32)
+        de, dq, dk, dv = _split(slope)
+        # The scores aren't divided by their sums yet; the slope at h is, instead.
+        part = dh / sums
+        ds = part @ v[..., :WIDTH].transpose(0, 2, 1)
+        ds -= np.einsum("ijk,ijk->ij", part, h - e[:, CONTEXT:])[..., None]
+        ds *= a
+        back = lambda m: m.transpose(0, 2, 1)
+        de[:, CONTEXT:], dq[:, CONTEXT:], dk[:], dv[:] = dh, ds @ k, back(ds) @ q[:, CONTEXT:], back(a) @ part
+        slope, e = slope.reshape(-1, 4 * WIDTH), e.reshape(-1, WIDTH)
+        g["mix"] = e.T @ slope[:, WIDTH:]
+        de = slope[:, :WIDTH] + slope[:, WIDTH:] @ params["mix"].T
+        g["embed"], g["place"] = _sums(de, seen.ravel(), INPUTS), de.reshape(-1, WINDOW, WIDTH).sum(axis=0)
         self.step += 1
-        for name, slope in slopes.items():
-            self.square[name][nodes] += slope**2
-            params[name][nodes] -= 5 * rate * slope / np.sqrt(1 + self.square[name][nodes])
-            self.used[name][nodes] += visits
         for name in g:
             p, mean, square = params[name], self.mean[name], self.square[name]
             mean += 0.1 * (g[name] - mean)
@@ -275,13 +330,13 @@ def log10_chances(model: Attention, ids: np.ndarray, bounds: np.ndarray) -> np.n
     """Base-10 logarithm of each text's probability under the model, its end included."""
     x, y, row = windows(ids, bounds, len(model.inputs) - 1)
     out = np.zeros(len(bounds) - 1)
-    for at in range(0, len(x), 64):
-        wanted = y[at : at + 64]
+    for at in range(0, len(x), BATCH):
+        wanted = y[at : at + BATCH]
         real = wanted >= 0
-        h, _ = model.forward(model.inputs[x[at : at + 64]], CONTEXT)
+        h, _ = model.forward(model.inputs[x[at : at + BATCH]], CONTEXT)
         found = np.zeros(wanted.shape)
         found[real] = model.log_chance(h[real], wanted[real])
-        np.add.at(out, row[at : at + 64], found.sum(axis=1))
+        np.add.at(out, row[at : at + BATCH], found.sum(axis=1))
     return out / np.log(10)
 
 
@@ -344,7 +399,8 @@ def word_counts(docs: DataFrame, path: str) -> DataFrame:
         rows = lambda is_id, word, n: pa.RecordBatch.from_arrays([pa.array(np.full(len(word), is_id)), pa.array(word), pa.array(n)], ["is_id", "word", "n"])
         for part in chunks(batches, "text", 4 << 20):
             words = split_words(part.column("text"), SPACED, lower=True)
-            code, first, n = np.unique(words.code, return_index=True, return_counts=True)
+            code, first, number = distinct_codes(words)
+            n = np.bincount(number, minlength=len(code))
             flat, sizes = tokens.distinct(words, code, first)
             ids += np.bincount(flat, weights=np.repeat(n, sizes), minlength=tokens.size)
             yield rows(False, code.view(np.int64), n)
