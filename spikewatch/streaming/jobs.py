@@ -46,34 +46,55 @@ def _reader(spark: SparkSession, schema, max_files_per_trigger: int | None, file
     return reader
 
 
+def _counted_posts(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Every post that a post-count stream has counted, with its ``batch`` and ``month``; None before the first batch."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/posts")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None
+    schema = "symbol_id bigint, day date, post_number bigint, batch int, month int"
+    return spark.read.schema(schema).option("basePath", f"{out_dir}/posts").parquet(f"{out_dir}/posts")
+
+
+def _post_count_sink(out_dir: str):
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark, day = batch.sparkSession, F.to_date("post_time")
+        posts = batch.select("symbol_id", day.alias("day"), "post_number", (F.year(day) * 100 + F.month(day)).alias("month")).distinct()
+        counted = _counted_posts(spark, out_dir)
+        if counted is not None:
+            months = [r["month"] for r in posts.select("month").distinct().collect()]
+            known = counted.where((F.col("batch") < batch_id) & F.col("month").isin(months)).alias("known")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in ("symbol_id", "day", "post_number")]
+            posts = posts.alias("new").join(known, same, "left_anti")
+        posts.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/posts/batch={batch_id}")
+        new = _counted_posts(spark, out_dir).where(F.col("batch") == batch_id)
+        _batch_sink(out_dir)(new.groupBy("symbol_id", "day").agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+    return sink
+
+
 def stream_post_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
                        file_glob: str | None = None):
     """Start the streaming post count: distinct post numbers per symbol and day.
 
-    Tombstones (no time) are ignored.  Posts are de-duplicated by key with
-    state kept in the checkpoint, with no watermark, so a late post is counted
-    in its own day however late it is, and a post seen twice counts once.
-    Each batch writes the updated counts; :func:`read_post_counts` takes the
-    latest count per key.
+    Tombstones (no time) are ignored.  A late post is counted in its own day however late it is, and a post
+    seen twice counts once.  The stream itself keeps no state: counted posts are stored by the month of
+    their day, and a batch is compared with the months of its own posts only, so neither memory nor the
+    checkpoint grows with the history.  Each batch writes what it adds to the counts;
+    :func:`read_post_counts` sums that up.
     """
     posts = _reader(spark, POSTS, max_files_per_trigger, file_glob).parquet(source).where(F.col("post_time").isNotNull())
-    counts = (
-        posts.dropDuplicates(["symbol_id", "post_number"])
-        .groupBy("symbol_id", F.to_date("post_time").alias("day"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    )
-    w = counts.writeStream.outputMode("update").foreachBatch(_batch_sink(out_dir)).option("checkpointLocation", checkpoint)
+    w = posts.writeStream.foreachBatch(_post_count_sink(out_dir)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def read_post_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current counts from a post-count stream's output: the latest batch's value per key."""
+    """Current counts from a post-count stream's output: the sum of what its batches added."""
     out = _read_batches(spark, out_dir)
     if out is None:
         return spark.createDataFrame([], "symbol_id bigint, day date, n bigint")
-    return out.groupBy("symbol_id", "day").agg(F.max_by("n", "batch_id").alias("n"))
+    return out.groupBy("symbol_id", "day").agg(F.sum("n").alias("n"))
 
 
 def stream_messages(spark: SparkSession, source: str, stored_messages: DataFrame, lexicon: DataFrame,

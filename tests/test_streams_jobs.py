@@ -36,6 +36,31 @@ def test_post_count_stream_restart_equals_batch(spark):
     assert got == want
 
 
+def test_post_count_stream_stays_without_state_over_many_batches(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t0, rows = dt.datetime(2021, 1, 30, 9), []
+    for k in range(5):
+        # each file repeats a post of the file before it and brings a late post of the first day
+        new = [(b, 10 * k + n, "s", "u", t0 + dt.timedelta(days=k), None, None) for b in (1, 2) for n in range(5)]
+        new += rows[-1:] + [(1, 1000 + k, "s", "u", t0, None, None)]
+        rows += new
+        spark.createDataFrame(new, POSTS).coalesce(1).write.parquet(f"{base}/in/part{k}")
+    q = ST.stream_post_counts(spark, f"{base}/in/*", f"{base}/out", f"{base}/ck", max_files_per_trigger=1)
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 5
+    assert all(not p["stateOperators"] for p in q.recentProgress)
+    want = {}
+    for b, day in {(r[0], r[4].date()) for r in rows}:
+        want[b, day] = len({r[1] for r in rows if (r[0], r[4].date()) == (b, day)})
+    assert {(r["symbol_id"], r["day"]): r["n"] for r in ST.read_post_counts(spark, f"{base}/out").collect()} == want
+    # a batch that runs again after a failure replaces what it added
+    again = spark.createDataFrame(rows, POSTS)
+    last = max(r["batch_id"] for r in spark.read.parquet(f"{base}/out/batch=*").select("batch_id").distinct().collect())
+    ST._post_count_sink(f"{base}/out")(again, last + 1)
+    ST._post_count_sink(f"{base}/out")(again, last + 1)
+    assert {(r["symbol_id"], r["day"]): r["n"] for r in ST.read_post_counts(spark, f"{base}/out").collect()} == want
+
+
 def test_score_stream_equals_batch_across_batches(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rng = np.random.default_rng(0)
