@@ -139,48 +139,30 @@ SCORE_STATE = "dates array<date>, ohlc array<double>, dv array<double>, np array
 SCORE_OUT = "symbol_id bigint, date date, prediction double"
 
 
+MEASURES = ["ohlc_average", "dollar_volume", "num_posts"]
+
+
 def _window_scores(scorer, num_days: int, power: float):
     def fn(key, pdfs, state):
-        new = pd.concat(list(pdfs), ignore_index=True).sort_values("date")
+        new = pd.concat(list(pdfs), ignore_index=True)[["date", *MEASURES]].astype({c: float for c in MEASURES})
+        new = new.sort_values(["date", *MEASURES]).drop_duplicates("date", keep="last")
+        rows = new
         if state.exists:
-            dates, o, v, p = state.get
-            buf = pd.DataFrame({"date": list(dates), "ohlc_average": list(o), "dollar_volume": list(v), "num_posts": list(p)})
-            n_old = len(buf)
-            allrows = pd.concat([buf, new[["date", "ohlc_average", "dollar_volume", "num_posts"]]], ignore_index=True)
-        else:
-            n_old = 0
-            allrows = new[["date", "ohlc_average", "dollar_volume", "num_posts"]].reset_index(drop=True)
-        m = allrows[["ohlc_average", "dollar_volume", "num_posts"]].to_numpy(dtype=float)
-        preds = []
-        feats, which = [], []
-        for i in range(n_old, len(allrows)):
-            if i + 1 < num_days:
-                preds.append(None)
-                continue
-            win = m[i + 1 - num_days: i + 1]
-            if np.isnan(win).any():
-                preds.append(None)
-                continue
-            norms = np.sqrt((win * win).sum(axis=0))
-            scaled = np.where(norms > 0, win / np.where(norms > 0, norms, 1.0), 0.0)
-            feats.append(scaled.T.ravel())
-            which.append(len(preds))
-            preds.append(np.nan)
-        if feats:
-            raw = np.asarray(scorer(np.vstack(feats)), dtype=float)
-            root = np.where(raw < 0, 0.0, np.power(np.maximum(raw, 0.0), 1.0 / power))
-            for j, r in zip(which, root):
-                preds[j] = float(r)
-        tail = allrows.iloc[-(num_days - 1):] if num_days > 1 else allrows.iloc[0:0]
-        state.update((
-            list(tail["date"]), [None if pd.isna(x) else float(x) for x in tail["ohlc_average"]],
-            [None if pd.isna(x) else float(x) for x in tail["dollar_volume"]],
-            [None if pd.isna(x) else float(x) for x in tail["num_posts"]],
-        ))
-        out = allrows.iloc[n_old:].copy()
-        out["symbol_id"] = key[0]
-        out["prediction"] = preds
-        yield out[["symbol_id", "date", "prediction"]]
+            stored = pd.DataFrame(dict(zip(new.columns, map(list, state.get)))).astype({c: float for c in MEASURES})
+            rows = pd.concat([stored[~stored["date"].isin(new["date"])], new]).sort_values("date")
+        # A row's score changes with any row of its window, so each new row reaches num_days rows on.
+        reached = np.convolve(rows["date"].isin(new["date"]), np.ones(num_days))[: len(rows)] > 0.5
+        prediction = np.full(len(rows), np.nan)
+        if len(rows) >= num_days:
+            windows = np.lib.stride_tricks.sliding_window_view(rows[MEASURES].to_numpy(), num_days, axis=0)
+            at = np.flatnonzero(reached[num_days - 1:])
+            at = at[~np.isnan(windows[at]).any(axis=(1, 2))]
+            if len(at):
+                norms = np.sqrt((windows[at] ** 2).sum(axis=2, keepdims=True))
+                raw = np.asarray(scorer((windows[at] / np.where(norms > 0, norms, 1.0)).reshape(len(at), -1)), dtype=float)
+                prediction[at + num_days - 1] = np.maximum(raw, 0.0) ** (1.0 / power)
+        state.update((list(rows["date"]), *([None if np.isnan(x) else x for x in rows[c].tolist()] for c in MEASURES)))
+        yield pd.DataFrame({"symbol_id": key[0], "date": rows["date"], "prediction": prediction})[reached]
 
     return fn
 
@@ -190,11 +172,11 @@ def stream_scores(spark: SparkSession, source: str, scorer, out_dir: str, checkp
                   file_glob: str | None = None):
     """Start scoring daily rows as they arrive, each with its symbol's previous rows.
 
-    Per symbol the state holds only the last ``num_days - 1`` rows, so it is
-    bounded however long the history.  ``scorer`` maps an (n, 3 * num_days)
-    NumPy array of features to raw outputs; predictions undo the target power.
-    Rows without a full, complete window get NULL.  Days of a symbol must
-    arrive in date order across batches.
+    Days may arrive in any order, and a day that arrives again replaces the one before: the rows after it whose
+    windows hold it are scored once more, and :func:`read_stream_scores` takes each row's latest score.  For that, the
+    state holds a symbol's whole history, which is four numbers a trading day.  ``scorer`` maps an
+    (n, 3 * num_days) NumPy array of features to raw outputs; predictions undo the target power.  Rows without a
+    full, complete window get NULL.
     """
     schema = "symbol_id bigint, date date, ohlc_average double, dollar_volume double, num_posts bigint"
     rows = _reader(spark, schema, max_files_per_trigger, file_glob).parquet(source)
@@ -211,6 +193,8 @@ def stream_scores(spark: SparkSession, source: str, scorer, out_dir: str, checkp
 
 
 def read_stream_scores(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Latest score of every row that a score stream has seen."""
     out = _read_batches(spark, out_dir)
-    return spark.createDataFrame([], SCORE_OUT) if out is None else out.drop("batch_id")
-
+    if out is None:
+        return spark.createDataFrame([], SCORE_OUT)
+    return out.groupBy("symbol_id", "date").agg(F.max_by("prediction", "batch_id").alias("prediction"))

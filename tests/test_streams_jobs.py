@@ -94,6 +94,32 @@ def test_score_stream_equals_batch_across_batches(spark):
             assert abs(got[(s, r[1])] - want) < 1e-9
 
 
+def test_score_stream_takes_late_and_corrected_days(spark):
+    rng = np.random.default_rng(1)
+    days = [dt.date(2018, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+    rows = [(s, d, float(rng.uniform(1, 2)), None if (s, i) == (2, 20) else float(rng.uniform(1, 9)), int(rng.integers(0, 4)))
+            for s in (1, 2) for i, d in enumerate(days)]
+    schema = "symbol_id bigint, date date, ohlc_average double, dollar_volume double, num_posts bigint"
+    w = np.array([(-1.0) ** j / 15 for j in range(15)])
+
+    def scores(parts):
+        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for k, part in enumerate(parts):
+            spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{base}/in/{k}")
+            ST.stream_scores(spark, f"{base}/in/*", lambda x: np.tanh(x @ w), f"{base}/out", f"{base}/ck", num_days=5).awaitTermination()
+        got = ST.read_stream_scores(spark, f"{base}/out").collect()
+        assert len(got) == len(rows)
+        return {(r["symbol_id"], r["date"]): r["prediction"] for r in got}
+
+    wrong = [(s, d, 9.0, v, n) for s, d, _, v, n in rows[10:12]]
+    order = rng.permutation(len(rows))
+    mixed = [rows[i] for i in order if i not in (10, 11)]
+    want, got = scores([rows]), scores([mixed[:30] + wrong, mixed[30:], rows[10:12]])
+    assert sum(v is None for v in want.values()) == 4 + 4 + 5
+    assert {k: v is None for k, v in got.items()} == {k: v is None for k, v in want.items()}
+    assert all(v is None or abs(v - got[k]) < 1e-12 for k, v in want.items())
+
+
 def test_message_stream_equals_batch_load(spark, sf0001):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     os.makedirs(f"{base}/in")
