@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spikewatch.models import classifiers as C
+from spikewatch.models import mlp
 from spikewatch.models.linear import LinearModel, fit_linear
 from spikewatch.models.mlp import fit_mlp_regressor, load_mlp, predict_mlp, save_mlp
 from spikewatch.operators import metrics as ME
@@ -122,6 +123,15 @@ def test_mlp_regressor_learns_and_round_trips(spark):
     assert np.allclose(again["prediction"], pred["prediction"])
 
 
+@pytest.mark.parametrize("group_rows", [10_000, 150])
+def test_mlp_regressor_does_not_depend_on_partitions(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(mlp, "GROUP_ROWS", group_rows)
+    x = np.random.default_rng(3).uniform(0, 1, size=(400, 4))
+    df = spark.createDataFrame([(i, v.tolist(), float(v[0])) for i, v in enumerate(x)], "idx bigint, features array<double>, target double")
+    one, many = (fit_mlp_regressor(d, epochs=3, hidden=(8, 8)).flat() for d in (df.coalesce(1), df.orderBy(F.desc("idx")).repartition(7)))
+    assert np.allclose(one, many, atol=1e-9)
+
+
 def test_saved_classifiers_score_as_before(spark, tmp_path):
     """Made-up rows; saving again replaces the model, and only a complete one is ever loaded."""
     store = TableStore(spark, str(tmp_path), str(tmp_path / "out"))
