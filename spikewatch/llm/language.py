@@ -13,11 +13,12 @@ few hundred kilobytes; it then runs over every window of every text.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch.llm.tables import smallest, table
@@ -30,6 +31,8 @@ FILTERS = {2: 8, 3: 12, 4: 12}
 WIDEST = max(FILTERS)
 #: Labelled texts, chosen by hash, of which one window each is learned from.
 SAMPLE = 12_000
+#: Rows of a language that are learned from, or all it has, if its share of the sample would be smaller.
+LEAST = 50
 EPOCHS = 10
 LETTER = regex.compile(r"\p{L}")
 
@@ -117,10 +120,10 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Network:
-    """Network for the values of ``lang``, from at most ``sample`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``).
+    """Network for all values of ``lang``, from at most ``sample`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``).
 
     Rows without text or language teach nothing.  The rows are those with the smallest hashes, and a
-    window comes from anywhere in its text.
+    window comes from anywhere in its text.  Languages too rare to have ``LEAST`` rows among these add that many of their own.
     """
     by = F.xxhash64("doc_id", F.lit("sample"))
     length = F.char_length("text")
@@ -129,7 +132,15 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Network:
     windows = labelled.where("text is not null and length(text) > 0").select(
         by.alias("by"), F.substring("text", start.cast("int"), F.lit(LENGTH)).alias("text"), "lang"
     )
-    rows = smallest(windows, F.col("by"), sample, labelled.count()).collect()
+    sizes = {r["lang"]: r["count"] for r in windows.groupBy("lang").count().collect()}
+    total = sum(sizes.values())
+    rare = {lang: n for lang, n in sizes.items() if n * sample < LEAST * total and total > sample}
+    rows = smallest(windows.where(~F.col("lang").isin(list(rare))), F.col("by"), sample, total).collect()
+    if rare:
+        # Hashes far above the cut are dropped first, as a rare language of a large corpus still has many rows.
+        cut_off = F.create_map(*chain.from_iterable((F.lit(lang), F.lit(min(2**63 - 1, 2**64 * 4 * LEAST // n - 2**63))) for lang, n in rare.items()))
+        place = F.row_number().over(Window.partitionBy("lang").orderBy("by", "text"))
+        rows += windows.where(F.col("by") <= cut_off[F.col("lang")]).withColumn("place", place).where(F.col("place") <= LEAST).collect()
     languages = sorted({r["lang"] for r in rows})
     if not languages:
         return Network([], np.zeros((WIDEST, 256, 1), np.float32), np.zeros((1, 0), np.float32), np.zeros(0, np.float32))
