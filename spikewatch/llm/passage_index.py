@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.llm.tables import id_and_text, saved, table
+from spikewatch.llm.tables import LARGE_ROWS, id_and_text, saved, table
 from spikewatch.llm.words import ALNUM, Words, chunks, split_words
 
 #: Words of the longest phrase; shorter items are one phrase.
@@ -274,7 +274,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = PHRASE, sha
     at least one in ``share``.  Null and empty texts have no words; benchmark rows without words are
     never found, and items with equal ids count as one.
     """
-    return search(saved(build_index(docs), "passage-index"), read_queries(benchmark, size), share)
+    return search(saved(build_index(docs), "passage-index", LARGE_ROWS), read_queries(benchmark, size), share)
 
 
 def contaminated_documents(spark, data_dir: str) -> DataFrame:

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from spikewatch.session import run_dir
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+#: For rows of megabytes.  Parquet otherwise looks at the size of a row group only after 100 rows, and a group
+#: is held in memory as a whole where it is written and where it is read.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
+
+def saved(df: DataFrame, name: str, options: dict[str, int] | None = None) -> DataFrame:
     """``df`` written once as Parquet and read back, so that later steps and lost executors don't repeat its work."""
     spark = df.sparkSession
     path = run_dir(spark, f"llm-{name}")
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
