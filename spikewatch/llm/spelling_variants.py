@@ -10,6 +10,9 @@ An edit near the start of a word would meet the crowded top of the trie.  So the
 the words and of the words spelled backwards, and edits are made in the second half only:
 every pair of neighbours differs in the second half of one of the two spellings.  Removing a letter is
 putting one into the other word, so each pair is found from its shorter word.
+
+All joins are merge joins.  These tables are a few bytes a row on disk and many times that in memory, so Spark
+would take them for small and gather them on the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -84,7 +87,7 @@ def _led(states: DataFrame) -> DataFrame:
 
 def neighbours(words: DataFrame) -> DataFrame:
     """Every pair (``a``, ``b``) of distinct words in ``words`` (column ``word``) that one replaced or one added letter tells apart, once."""
-    edges = saved(trie_edges(words), "trie-edges")
+    edges = saved(trie_edges(words), "trie-edges").hint("merge")
     depth, own = F.col("depth"), F.col("own")
     start = _places(words, F.char_length("word") / 2).withColumn("own", _letter("word", F.col("depth")))
     # First the one edit: leave the word's own path by another letter, in its place or before it.
@@ -112,7 +115,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     now = saved(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         onward = now.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        moved = saved(now.join(onward, "root", "left"), "roots")
+        moved = saved(now.join(onward.hint("merge"), "root", "left"), "roots")
         if moved.where("further is not null").isEmpty():
             return now
         now = moved.select("word", F.coalesce("further", "root").alias("root"))
@@ -132,17 +135,17 @@ def spelling_variants(occurrences: DataFrame, length: int = LENGTH, least: int =
     pairs = saved(neighbours(words.select("word")), "neighbours")
     both = pairs.select(F.col("a").alias("word"), F.col("b").alias("near")).unionAll(pairs.select("b", "a"))
     commonest = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
-    near = both.join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near").groupBy("word").agg(
+    near = both.join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near").groupBy("word").agg(
         F.count("*").alias("n_near"), commonest.alias("best")
     )
     is_form = -F.col("best.less") >= commoner * F.col("n")
     judged = saved(
-        words.join(near, "word", "left").select(
+        words.join(near.hint("merge"), "word", "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
             F.when(is_form, F.col("best.near")).alias("form"), F.when(is_form, -F.col("best.less")).alias("form_n"),
         ),
         "forms",
     )
-    return judged.join(_roots(judged.where("form is not null")), "word", "left").select(
+    return judged.join(_roots(judged.where("form is not null")).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

@@ -66,3 +66,19 @@ def test_words_of_texts(spark):
 
 def test_empty_table(spark):
     assert sv.spelling_variants(spark.createDataFrame([], "word string")).count() == 0
+
+
+def test_no_table_is_gathered_to_be_broadcast(spark, monkeypatch):
+    """However small the tables look on disk."""
+    plans = []
+    saved = sv.saved
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, name)
+
+    monkeypatch.setattr(sv, "saved", noted)
+    found = sv.spelling_variants(spark.createDataFrame([("letters",)] * 30 + [("leters",)] * 5, "word string"))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert {(r["word"], r["form"]) for r in found.collect()} == {("letters", None), ("leters", "letters")}
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
