@@ -41,11 +41,10 @@ def score_rows(daily: DataFrame, scorer: Callable[[DataFrame], DataFrame], mode:
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    eligible = mark_ineligible(daily, num_days)
-    feats = feature_vectors(daily, num_days, target_col="_none_").drop("target")
-    pending = feats.join(eligible.where("pred_eligible"), ["symbol_id", "date"], "left_semi")
+    picked = mark_ineligible(daily, num_days).where("pred_eligible").select("symbol_id", "date")
     if mode == "append" and column in daily.columns:
-        pending = pending.join(daily.where(F.col(column).isNull()).select("symbol_id", "date"), ["symbol_id", "date"], "left_semi")
+        picked = picked.join(daily.where(F.col(column).isNull()).select("symbol_id", "date"), ["symbol_id", "date"], "left_semi")
+    pending = feature_vectors(daily, num_days, target_col="_none_", members=picked).drop("target")
     raw = scorer(pending).select("symbol_id", "date", "raw")
     scored = raw.select("symbol_id", "date", target_power(F.col("raw"), power, inverse=True).alias("prediction"))
     return daily.select("symbol_id", "date").join(scored, ["symbol_id", "date"], "left")

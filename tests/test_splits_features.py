@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from spikewatch.operators import features as FE
+from spikewatch.operators import scoring as SC
 from spikewatch.operators import splits as SP
 from spikewatch.operators.ranking import exact_rank, seeded_hash
 
@@ -160,3 +161,19 @@ def test_time_folds_share_no_day(spark):
         assert test == want
         assert train == {(s, d) for s, own in days.items() for k, d in enumerate(own) if d.day != 5 and k + 3 < len(own) and own[k + 3] < first}
     assert [side.count() for side in folds["2030-01-01"]] == [0, 0]
+
+
+def test_features_of_members_are_built_after_joining(spark):
+    daily = spark.range(40).selectExpr(
+        "id % 2 symbol_id", "date_add(date'2021-01-01', cast(id div 2 as int)) date", "id + 1D ohlc_average", "2D dollar_volume", "id num_posts", "id / 40D defined_target"
+    )
+    listed = daily.where("num_posts % 3 = 0").selectExpr("symbol_id", "date", "explode(array(1, 2)) part")
+    got = FE.feature_vectors(daily, 5, members=listed)
+    want = FE.feature_vectors(daily, 5).join(listed, ["symbol_id", "date"])
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
+    keys = listed.select("symbol_id", "date")
+    assert FE.feature_vectors(daily, 5, members=keys).count() * 2 == got.count()
+    scored = SC.score_rows(daily, lambda rows: rows.withColumn("raw", F.col("features")[0]), num_days=5)
+    for rows, joins in ((got, 0), (scored, 1)):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert plan[: plan.index("collect_list(")].count("Join") == joins
