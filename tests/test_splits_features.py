@@ -10,6 +10,7 @@ from spikewatch.operators import features as FE
 from spikewatch.operators import scoring as SC
 from spikewatch.operators import splits as SP
 from spikewatch.operators.ranking import exact_rank, seeded_hash
+from spikewatch.plans import queries as Q
 
 
 def keyed(spark, n_symbols, n_days, target=lambda s, i: 0.1):
@@ -177,3 +178,26 @@ def test_features_of_members_are_built_after_joining(spark):
     for rows, joins in ((got, 0), (scored, 1)):
         plan = rows._jdf.queryExecution().sparkPlan().toString()
         assert plan[: plan.index("collect_list(")].count("Join") == joins
+
+
+def test_days_kept_for_several_passes_are_smaller_than_their_features(spark):
+    """Made-up quotes of three boards, one of them too short for a window."""
+    daily = spark.range(700).selectExpr(
+        "if(id < 3, 3, id % 2) symbol_id", "date_add(date'2019-01-01', cast(id as int)) date", "sqrt(id + 1) ohlc_average", "ln(id + 2) dollar_volume", "id % 3 num_posts", "0D defined_target"
+    )
+    kept = FE.reusable(FE.histories(daily))
+    want = FE.feature_vectors(daily)
+    assert kept.is_cached and kept.count() == 3
+    assert sorted(map(str, FE.windows_of(kept).collect())) == sorted(map(str, want.collect())) != []
+    size = lambda df: df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert want.persist().count() == 579
+    assert size(kept.select("*")) * 10 < size(want.select("*"))
+    want.unpersist()
+    kept.unpersist()
+
+
+def test_model_queries_persist_no_features(spark, sf0001):
+    rows = Q.reusable_model_rows(spark, sf0001)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan[: plan.index("InMemoryRelation")]
+    assert sorted(map(str, rows.collect())) == sorted(map(str, Q.model_rows(spark, sf0001).collect())) != []
