@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spikewatch.models import classifiers as C
-from spikewatch.models import mlp
+from spikewatch.models import deep_trees, mlp
 from spikewatch.models.linear import LinearModel, fit_linear
 from spikewatch.models.mlp import fit_mlp_regressor, load_mlp, predict_mlp, save_mlp
 from spikewatch.operators import metrics as ME
@@ -145,3 +145,26 @@ def test_saved_classifiers_score_as_before(spark, tmp_path):
         assert np.corrcoef([r["score"] for r in scored], [r["label"] for r in scored])[0, 1] > 0.3
     with pytest.raises(ValueError):
         C.load_classifier(store, "theirs")
+
+
+def test_deep_boosted_trees_match_mllib_and_do_not_depend_on_branches(spark, monkeypatch, tmp_path):
+    """Made-up rows; MLlib grows the same shallow trees, and no branch is cut short however rows are dealt to tasks."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(600, 4))
+    label = (x[:, 0] * x[:, 1] + 0.5 * rng.normal(size=600) > 0.2).astype(int)
+    rows = spark.createDataFrame([(i, v.tolist(), int(y)) for i, (v, y) in enumerate(zip(x, label))], "n int, features array<double>, label int")
+    scores = lambda model: np.array([r["score"] for r in C.score(C.complete(model), rows).orderBy("n").collect()])
+    shallow = scores(C.fit_final_classifier(rows, max_depth=2, rounds=3))
+    assert np.allclose(shallow, scores(C.fit_boosted(rows, step=0.4, max_depth=2, rounds=3)), atol=1e-6)
+    whole = C.fit_final_classifier(rows, rounds=2)
+    monkeypatch.setattr(deep_trees, "BRANCH_ROWS", 100)
+    dealt = C.fit_final_classifier(rows.repartition(3), rounds=2)
+    assert np.array_equal(scores(whole), scores(dealt))
+    assert np.array_equal(scores(whole) > 0.5, label == 1)
+
+
+def test_deep_boosted_trees_grow_past_thirty_levels(spark):
+    """Made-up rows of which each split can part only one from the rest, as each has a feature of its own."""
+    rows = spark.createDataFrame([([float(i == k) for k in range(80)], i % 2) for i in range(81)], "features array<double>, label int")
+    scored = C.score(C.complete(C.fit_final_classifier(rows, rounds=1)), rows).collect()
+    assert all((r["score"] > 0.5) == (r["label"] == 1) for r in scored)
