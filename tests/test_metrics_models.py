@@ -161,6 +161,7 @@ def test_deep_boosted_trees_match_mllib_and_do_not_depend_on_branches(spark, mon
     dealt = C.fit_final_classifier(rows.repartition(3), rounds=2)
     assert np.array_equal(scores(whole), scores(dealt))
     assert np.array_equal(scores(whole) > 0.5, label == 1)
+    assert len(whole.trees[0]) != len(whole.trees[1]) or (whole.trees[0]["feature"] != whole.trees[1]["feature"]).any()
 
 
 def test_deep_boosted_trees_grow_past_thirty_levels(spark):
