@@ -1,4 +1,4 @@
-"""Least squares on feature arrays, and linear scoring in the JVM.
+"""Least squares on feature arrays, and linear scoring.
 
 The fit needs only ``X'X`` and ``X'y``.  Each partition adds up its own rows'
 products with NumPy; the partial sums are exploded to (position, value) rows
@@ -13,8 +13,33 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+
+
+def _dot(weights: list[float]):
+    """Product of the weights with each array; NULL if the array or one of its values is, or if the lengths differ."""
+
+    def fn(arrays: pa.Array) -> pa.Array:
+        sizes = arrays.value_lengths().fill_null(-1).to_numpy(zero_copy_only=False)
+        values = arrays.flatten()
+        starts = np.cumsum(np.maximum(sizes, 0)) - np.maximum(sizes, 0)
+        whole = np.flatnonzero(sizes == len(weights))
+        x, gaps = values.to_numpy(zero_copy_only=False), values.is_null().to_numpy(zero_copy_only=False)
+        total = np.zeros(len(whole))
+        missing = np.zeros(len(whole), dtype=bool)
+        # Added up value by value, so that a score doesn't depend on which rows are scored with it.
+        for k, w in enumerate(weights):
+            total += x[starts[whole] + k] * w
+            if values.null_count:
+                missing |= gaps[starts[whole] + k]
+        out, known = np.zeros(len(sizes)), np.zeros(len(sizes), dtype=bool)
+        out[whole], known[whole] = total, ~missing
+        return pa.array(out, mask=~known)
+
+    return fn
 
 
 @dataclass
@@ -27,11 +52,9 @@ class LinearModel:
 
     def raw(self, features: Column | str) -> Column:
         f = F.col(features) if isinstance(features, str) else features
-        # One pass over the array: the weights are a literal array and the
-        # features are read once, so generated code stays small however wide
-        # the model is.  A NULL feature gives a NULL output.
-        w = F.array(*[F.lit(float(v)) for v in self.weights])
-        dot = F.aggregate(F.zip_with(f, w, lambda x, c: x * c), F.lit(0.0), lambda acc, v: acc + v)
+        # Not deterministic by declaration only: Spark would repeat a deterministic
+        # score wherever a later step filters on it or reads it twice.
+        dot = arrow_udf(_dot(self.weights), "double").asNondeterministic()(f.cast("array<double>"))
         out = dot + F.lit(float(self.intercept))
         if self.link == "tanh":
             return F.tanh(out)

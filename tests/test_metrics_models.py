@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spikewatch.functions.numeric import target_power
 from spikewatch.models import classifiers as C
 from spikewatch.models import deep_trees, mlp
 from spikewatch.models.linear import LinearModel, fit_linear
@@ -105,6 +106,18 @@ def test_fit_linear_matches_least_squares(spark):
     assert np.allclose([r["prediction"] for r in scored], y, atol=1e-6)
 
 
+def test_linear_scores_are_computed_once_a_row(spark):
+    """However often later steps read or filter a score, and with gaps where an array isn't whole."""
+    rows = [(1, [1.0, 2.0]), (2, [1.0, None]), (3, None), (4, [1.0]), (5, [-3.0, 0.5]), (6, [float("nan"), 1.0])]
+    df = spark.createDataFrame(rows, "id int, features array<double>")
+    scored = LinearModel([2.0, 4.0], 1.0).predict(df)
+    got = {r["id"]: r["prediction"] for r in scored.collect()}
+    assert np.isnan(got.pop(6)) and got == {1: 11.0, 2: None, 3: None, 4: None, 5: -3.0}
+    root = scored.select("id", target_power("prediction", inverse=True).alias("score")).where("score is not null and score < 9")
+    assert root._jdf.queryExecution().optimizedPlan().toString().count("fn(") == 1
+    assert [r["id"] for r in root.orderBy("id").collect()] == [1, 5, 6]
+
+
 def test_mlp_regressor_learns_and_round_trips(spark):
     rng = np.random.default_rng(2)
     x = rng.uniform(0, 1, size=(800, 8))
