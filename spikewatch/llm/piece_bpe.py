@@ -44,6 +44,8 @@ NONE = np.iinfo(np.int32).max
 UNKNOWN, EDGE, GONE = -1, -2, -3
 #: Characters of distinct runs that a worker remembers; beyond it, it starts afresh.
 MEMORY = 4_000_000
+#: Bytes of text whose new runs are merged together; few at a time would cost more for each.
+TEXT_BYTES = 2 << 20
 
 
 class PieceBpe:
@@ -151,8 +153,10 @@ class PieceBpe:
         ends = np.cumsum(held.reshape(-1, width).sum(axis=1)).tolist()
         flat = ids[held].tolist()
         out = [flat[a:b] for a, b in zip([0, *ends], ends)]
-        for row in np.flatnonzero((held & (ids < 0)).reshape(-1, width).any(axis=1)):
-            out[row] = self.merge_long(runs[row])
+        # A symbol without an id has merged with nothing, so it still stands at the place of its character.
+        for row, place in zip(*(x.tolist() for x in np.nonzero((held & (ids < 0)).reshape(-1, width)))):
+            at = out[row].index(-1)
+            out[row][at : at + 1] = [self.byte_ids[b] for b in runs[row][place].encode()]
         return out
 
     def learn(self, runs: Iterable[str]) -> None:
@@ -222,7 +226,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     def run(batches):
         pieces = vocabulary(path)
-        for part in chunks(batches, "text"):
+        for part in chunks(batches, "text", TEXT_BYTES):
             ids = [pieces.encode(text) for text in _texts(part.column("text"))]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
         pieces.forget()
@@ -255,7 +259,7 @@ def round_trip(docs: DataFrame, path: str | None = None) -> DataFrame:
     def run(batches):
         pieces = vocabulary(path)
         begin, end = (np.array([i], "<u4").tobytes() for i in (pieces.begin, pieces.end))
-        for part in chunks(batches, "text"):
+        for part in chunks(batches, "text", TEXT_BYTES):
             counts, ids_sha, decoded_sha = [], [], []
             for runs in pieces.runs(_texts(part.column("text"))):
                 counts.append(2 + sum([r[0] for r in runs]))

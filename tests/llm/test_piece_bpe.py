@@ -62,3 +62,10 @@ def test_long_and_short_runs_merge_alike():
     pieces = piece_bpe.vocabulary(piece_bpe.default_path())
     runs = ["▁" + r for r in ("internationally", "aaaaaaaaaaaaaaa", "qzxjkvbnmwrtpls", "ééééééééééééééé")]
     assert pieces.merge_short(runs) == list(map(pieces.merge_long, runs))
+
+
+def test_unknown_characters_need_no_second_merge(library, monkeypatch):
+    pieces = piece_bpe.vocabulary(piece_bpe.default_path())
+    monkeypatch.delattr(piece_bpe.PieceBpe, "merge_long")
+    runs = ["▁the\U0001f9ffing", "▁\U0001f9ff\U0001f9fethe", "▁internat"]
+    assert pieces.merge_short([runs[0]]) + pieces.merge_short([runs[1]]) + pieces.merge_short([runs[2]]) == library.encode([r[1:] for r in runs])
