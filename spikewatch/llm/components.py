@@ -25,18 +25,21 @@ def _hang(links: DataFrame, both: bool) -> DataFrame:
     return moved if both else moved.unionAll(least.select("a", F.col("least").alias("b")))
 
 
+def _starred(links: DataFrame) -> bool:
+    """Whether every id either has links to one smaller id only, or is such an id itself."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("below")).unionAll(links.select(F.col("b").alias("id"), F.lit(0).alias("below")))
+    return ends.groupBy("id").agg(F.sum("below").alias("below"), F.min("below").alias("least")).where("below > least").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (smallest id reachable) of every id in ``links`` (``a`` and ``b``, long), which may repeat.
 
     Ids without links are left out; links from an id to itself count for nothing.
     """
     now = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    sum_of = lambda df: tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-    before, state = None, sum_of(now)
-    while state != before:
+    while not _starred(now):
         large = _hang(now, True).where("a > b").distinct()
         now = saved(_hang(large, False).where("a > b").distinct(), "links")
-        before, state = state, sum_of(now)
     roots = now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return now.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(roots)
 

@@ -17,6 +17,8 @@ exact copies cost nothing further.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -102,24 +104,24 @@ def candidate_links(sketches: DataFrame, similarity: float) -> DataFrame:
     """Links ``a`` and ``b`` that connect documents that may be alike, from ``id`` and ``tokens``."""
     trees = F.sequence(F.lit(0).cast("long"), F.lit(TREES - 1).cast("long"))
     nodes = sketches.select(F.explode(trees).alias("node"), "id", "tokens")
-    links = None
+    small, rest = [], None
     for level in range(1, LEVELS + 1):
         children = saved(_branch(nodes), "nodes")
         sizes = children.groupBy("node").count().where("count > 1")
         met = saved(children.join(sizes, "node"), "met")
-        small = met.where(F.col("count") <= SMALL).join(sketches, "id").groupBy("node").applyInArrow(
-            lambda g: _alike(g, similarity - MARGIN), "a long, b long"
-        )
-        found = saved(small.distinct(), "candidate-links")
-        links = found if links is None else links.unionAll(found)
+        small.append(met.where(F.col("count") <= SMALL))
         large = met.where(F.col("count") > SMALL)
         if large.isEmpty():
             break
         if level == LEVELS:
             first = large.groupBy("node").agg(F.min("id").alias("b"))
-            links = links.unionAll(large.join(first, "node").where("id <> b").select(F.col("id").alias("a"), "b"))
+            rest = large.join(first, "node").where("id <> b").select(F.col("id").alias("a"), "b")
         nodes = large.join(sketches, "id").select("node", "id", "tokens")
-    return links
+    # The small nodes of all levels are compared together: a document is in one of each tree at most.
+    links = reduce(DataFrame.unionAll, small).join(sketches, "id").groupBy("node").applyInArrow(
+        lambda g: _alike(g, similarity - MARGIN), "a long, b long"
+    )
+    return links if rest is None else links.unionAll(rest)
 
 
 def comparisons(groups: DataFrame) -> DataFrame:
